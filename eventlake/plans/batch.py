@@ -37,6 +37,7 @@ from eventlake.session import configure, new_run_dir
 from eventlake.sources import tables
 from eventlake.sources.feed_files import day_range
 from eventlake.sources.lake import path_exists, read_days, write_days
+from eventlake.plans import sql_fragments as q
 
 log = logging.getLogger(__name__)
 
@@ -322,3 +323,49 @@ def refreshed_weekend_change(spark: SparkSession, tables_dir: str, start=FEED_ST
     served = load_days_replace(spark, tables_dir, start, end)
     daily = daily_category_totals(served, tables.event_kinds(spark, tables_dir))
     return weekend_change(weekpart_average(daily))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs over their default range.
+
+_RANGE = f"{q.CLASSIFIED}, {q.ACCEPTED}, {q.ranged_accepted(FEED_START, FEED_END)}"
+_RANGE_HOURLY = f"{_RANGE}, {q.hourly_of('ranged')}"
+
+CLEAN_EVENTS_DAYS_SQL = f"""WITH {_RANGE}
+SELECT id, created_at, event_type, actor_login, actor_id, repo_name, is_bot, date FROM ranged"""
+
+HOURLY_COUNTS_DAYS_SQL = f"WITH {_RANGE_HOURLY} SELECT * FROM hourly"
+
+GOLD_CONSTRAINT_CHECK_SQL = f"""WITH {_RANGE_HOURLY}
+SELECT 'null_hour_ts' AS rule, CAST(count(*) FILTER (WHERE hour_ts IS NULL) AS BIGINT) AS n_violations
+FROM hourly
+UNION ALL SELECT 'null_event_type', CAST(count(*) FILTER (WHERE event_type IS NULL) AS BIGINT) FROM hourly
+UNION ALL SELECT 'null_is_bot', CAST(count(*) FILTER (WHERE is_bot IS NULL) AS BIGINT) FROM hourly
+UNION ALL SELECT 'null_event_count', CAST(count(*) FILTER (WHERE event_count IS NULL) AS BIGINT) FROM hourly
+UNION ALL SELECT 'null_date', CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) FROM hourly"""
+
+STAGE_ROW_COUNTS_SQL = f"""WITH {_RANGE_HOURLY},
+raw AS (SELECT * FROM classified WHERE {q.in_file_range(FEED_START, FEED_END)})
+SELECT 'raw' AS stage, CAST(count(*) AS BIGINT) AS n_rows FROM raw
+UNION ALL SELECT 'accepted', CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) FROM raw
+UNION ALL SELECT 'rejected', CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) FROM raw
+UNION ALL SELECT 'hourly', CAST(count(*) AS BIGINT) FROM hourly"""
+
+_NEW_ROWS = f"{q.FACT}, {_RANGE_HOURLY}, new_rows AS (SELECT * FROM hourly WHERE event_type IS NOT NULL)"
+
+_REPLACED = f"""SELECT hour_ts, event_type, is_bot, event_count, date FROM fact
+WHERE date NOT BETWEEN DATE '{FEED_START}' AND DATE '{FEED_END}'
+UNION ALL
+SELECT hour_ts, event_type, is_bot, event_count, date FROM new_rows"""
+
+LOAD_DAYS_REPLACE_SQL = f"WITH {_NEW_ROWS} {_REPLACED}"
+
+DAILY_BATCH_RUN_SQL = LOAD_DAYS_REPLACE_SQL
+
+APPEND_DAYS_SQL = f"""WITH {_NEW_ROWS}
+SELECT hour_ts, event_type, is_bot, event_count, date FROM fact
+UNION ALL
+SELECT hour_ts, event_type, is_bot, event_count, date FROM new_rows"""
+
+REFRESHED_WEEKEND_CHANGE_SQL = f"""WITH {_NEW_ROWS}, served AS ({_REPLACED}),
+{q.daily_totals('served')}, {q.WEEKEND_CHANGE_FROM_DAILY}"""

@@ -23,3 +23,24 @@ def refused_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null keys, null categories and repeated keys among the proposals."""
     return checks.dimension_constraint_check(tables.event_kind_updates(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the dimension maintenance.
+DIMENSION_INSERT_MISSING_SQL = """WITH candidates AS (
+  SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY proposed_at, update_id) AS rn
+  FROM event_kind_updates u
+  WHERE event_type IS NOT NULL AND category IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM event_kinds k WHERE k.event_type = u.event_type)
+)
+SELECT event_type, category, label FROM event_kinds
+UNION ALL
+SELECT event_type, category, label FROM candidates WHERE rn = 1"""
+
+DIMENSION_CONSTRAINT_CHECK_SQL = """
+SELECT 'null_event_type' AS rule,
+       CAST(count(*) FILTER (WHERE event_type IS NULL) AS BIGINT) AS n_violations
+FROM event_kind_updates
+UNION ALL SELECT 'null_category', CAST(count(*) FILTER (WHERE category IS NULL) AS BIGINT)
+FROM event_kind_updates
+UNION ALL SELECT 'repeated_event_type', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
+FROM (SELECT count(*) AS n FROM event_kind_updates WHERE event_type IS NOT NULL GROUP BY event_type) g"""

@@ -13,6 +13,7 @@ from eventlake.operators import reports
 from eventlake.operators.clean import accepted_events
 from eventlake.operators.hourly import hourly_counts
 from eventlake.sources import tables
+from eventlake.plans import sql_fragments as q
 
 
 def feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +53,20 @@ def feed_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last date of the cleaned feed, distinct days and weekend days."""
     return reports.coverage_summary(accepted_events(tables.archive_events(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB) for the feed reports.
+
+_FEED_DAILY = f"{q.CLASSIFIED}, {q.ACCEPTED}, {q.HOURLY}, {q.daily_totals('hourly')}"
+
+FEED_DAILY_CATEGORY_TOTALS_SQL = f"WITH {_FEED_DAILY} SELECT * FROM daily"
+
+FEED_WEEKPART_AVERAGE_SQL = f"WITH {_FEED_DAILY} {q.WEEKPART_FROM_DAILY}"
+
+FEED_WEEKEND_CHANGE_SQL = f"WITH {_FEED_DAILY}, {q.WEEKEND_CHANGE_FROM_DAILY}"
+
+FEED_DAY_OF_WEEK_PROFILE_SQL = f"WITH {_FEED_DAILY} {q.DOW_FROM_DAILY}"
+
+FEED_LABEL_TOTALS_SQL = f"WITH {q.CLASSIFIED}, {q.ACCEPTED}, {q.HOURLY} {q.label_totals('hourly')}"
+
+FEED_COVERAGE_SUMMARY_SQL = f"WITH {q.CLASSIFIED}, {q.ACCEPTED} {q.coverage('accepted')}"

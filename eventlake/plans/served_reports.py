@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import checks, dimension, reports
 from eventlake.sources import tables
+from eventlake.plans import sql_fragments as q
 
 
 def _fact_dim(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,3 +67,36 @@ def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null columns, repeated hour keys and unknown types in the served table."""
     return checks.fact_constraint_check(*_fact_dim(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the
+# reports with it.
+
+ENRICH_EVENT_TYPE_SQL = f"""WITH {q.FACT}
+SELECT f.hour_ts, f.event_type, f.is_bot, f.event_count, f.date, k.category, k.label
+FROM fact f JOIN event_kinds k ON f.event_type = k.event_type"""
+
+DAILY_CATEGORY_TOTALS_SQL = f"WITH {q.daily_totals('fact_event_counts')} SELECT * FROM daily"
+
+WEEKPART_AVERAGE_SQL = f"WITH {q.daily_totals('fact_event_counts')} {q.WEEKPART_FROM_DAILY}"
+
+WEEKEND_CHANGE_SQL = f"WITH {q.daily_totals('fact_event_counts')}, {q.WEEKEND_CHANGE_FROM_DAILY}"
+
+DAY_OF_WEEK_PROFILE_SQL = f"WITH {q.daily_totals('fact_event_counts')} {q.DOW_FROM_DAILY}"
+
+LABEL_TOTALS_SQL = q.label_totals("fact_event_counts")
+
+COVERAGE_SUMMARY_SQL = q.coverage("fact_event_counts")
+
+FACT_CONSTRAINT_CHECK_SQL = """
+SELECT 'null_hour_ts' AS rule, CAST(count(*) FILTER (WHERE hour_ts IS NULL) AS BIGINT) AS n_violations
+FROM fact_event_counts
+UNION ALL SELECT 'null_event_type', CAST(count(*) FILTER (WHERE event_type IS NULL) AS BIGINT) FROM fact_event_counts
+UNION ALL SELECT 'null_is_bot', CAST(count(*) FILTER (WHERE is_bot IS NULL) AS BIGINT) FROM fact_event_counts
+UNION ALL SELECT 'null_event_count', CAST(count(*) FILTER (WHERE event_count IS NULL) AS BIGINT) FROM fact_event_counts
+UNION ALL SELECT 'null_date', CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) FROM fact_event_counts
+UNION ALL SELECT 'repeated_key', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
+  FROM (SELECT count(*) AS n FROM fact_event_counts GROUP BY hour_ts, event_type, is_bot) g
+UNION ALL SELECT 'unknown_event_type', CAST(count(*) AS BIGINT) FROM fact_event_counts f
+  WHERE f.event_type IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM event_kinds k WHERE k.event_type = f.event_type)"""
