@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,12 +61,9 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
     A layer that does not exist yet reads as empty.
     """
     configure(spark)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     if start is not None:
         df = df.where(F.col(partition_col) >= F.lit(start).cast("date"))
     if end is not None:
