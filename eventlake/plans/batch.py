@@ -152,26 +152,35 @@ def import_served_snapshot(snapshot: DataFrame, lake: Lake) -> int:
                       lake.served, "date")
 
 
-def _checked_new_rows(counts: DataFrame, start, end) -> tuple[DataFrame, LoadReport]:
-    """Split new hourly rows into publishable rows and a report of withheld ones.
+def _in_range(counts: DataFrame, start, end) -> DataFrame:
+    """Rows dated in the range, plus rows without a date (which the checks must see)."""
+    d = F.col("date")
+    return counts.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")) | d.isNull())
 
-    Raises ``ConstraintError`` for nulls no load can fix (anything but the event type)
-    and ``MissingDaysError`` when a day of the range would have no row.
+
+def _check_new_rows(counts: DataFrame, start, end) -> LoadReport:
+    """Check new hourly rows before a load, in one aggregation over at most one row per day.
+
+    Raises ``ConstraintError`` for nulls no load can fix (anything but the event
+    type, whose rows are withheld) and ``MissingDaysError`` when a day of the
+    range would receive no row.
     """
-    spark = counts.sparkSession
-    counts = counts.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    rules = {r["rule"]: r["n_violations"] for r in checks.not_null_violations(counts).collect()}
+    nulls = {c: F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in checks.FACT_NOT_NULL}
+    per_day = counts.groupBy("date").agg(
+        *nulls.values(), F.count_if(F.col("event_type").isNotNull()).alias("_publishable")
+    ).collect()
+    rules = {f"null_{c}": sum(r[f"null_{c}"] for r in per_day) for c in checks.FACT_NOT_NULL}
     fatal = {k: v for k, v in rules.items() if v and k != "null_event_type"}
     if fatal:
         raise ConstraintError(f"new rows break not-null rules: {fatal}")
-    rows = publishable(counts)
-    missing = _missing_days(spark, rows, start, end)
+    have = {r["date"] for r in per_day if r["_publishable"] > 0}
+    missing = [d for d in day_range(start, end) if d not in have]
     if missing:
         raise MissingDaysError(f"no rows to publish for {missing}")
-    n_withheld = rules.get("null_event_type", 0)
+    n_withheld = rules["null_event_type"]
     if n_withheld:
         log.warning("withheld %d hourly rows with a null event type", n_withheld)
-    return rows, LoadReport(inserted=0, deleted=0, withheld=n_withheld, withheld_by_rule=rules)
+    return LoadReport(inserted=0, deleted=0, withheld=n_withheld, withheld_by_rule=rules)
 
 
 def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
@@ -181,13 +190,19 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     range receives rows (a day without them fails the job), so the dynamic
     partition overwrite replaces every day of the range: old rows of the range
     are deleted and the new ones inserted by one write job, whose commit swaps
-    each day's partition as a unit.
+    each day's partition as a unit.  The new counts are small (one row per
+    hour, type and bot flag) and are persisted, so the checks and the write
+    share one computation of them.
     """
     spark = counts.sparkSession
     configure(spark)
-    rows, report = _checked_new_rows(counts, start, end)
-    report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
-    report.inserted = write_days(rows.repartition("date"), lake.served, "date")
+    counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = _check_new_rows(counts, start, end)
+        report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
+        report.inserted = write_days(publishable(counts).repartition("date"), lake.served, "date")
+    finally:
+        counts.unpersist()
     log.info("load %s..%s: %s", start, end, report)
     return report
 
@@ -198,9 +213,13 @@ def append_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     A second run appends the same rows again, as a plain append load does.
     """
     configure(counts.sparkSession)
-    counts = counts.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    n_withheld = withheld(counts).count()
-    n = write_days(publishable(counts).repartition("date"), lake.served, "date", mode="append")
+    counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_withheld = withheld(counts).count()
+        n = write_days(publishable(counts).repartition("date"), lake.served, "date", mode="append")
+    finally:
+        counts.unpersist()
+    log.info("append %s..%s: %d rows appended, %d withheld", start, end, n, n_withheld)
     return LoadReport(inserted=n, deleted=0, withheld=n_withheld)
 
 
