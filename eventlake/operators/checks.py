@@ -75,3 +75,16 @@ def dimension_constraint_check(updates: DataFrame) -> DataFrame:
 def violations(checks: list[DataFrame]) -> DataFrame:
     """The rules with at least one violation among several check results."""
     return reduce(DataFrame.unionByName, checks).where(F.col("n_violations") > 0)
+
+
+def constraint_violations(df: DataFrame, not_null: list[str], unique: list[str] | None = None
+                          ) -> DataFrame:
+    """Generic table check: ``null_<column>`` for each not-null column and, with a key,
+    ``repeated_<key>`` counting rows beyond the first of each key value."""
+    out = not_null_violations(df, not_null)
+    if unique:
+        name = "repeated_" + "_".join(unique)
+        keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in unique]))
+        out = out.unionByName(_rules_frame(repeated_key_count(keyed, unique),
+                                           [(name, F.col("repeated"))]))
+    return out

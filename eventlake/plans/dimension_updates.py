@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import checks, dimension
 from eventlake.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def dimension_insert_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension with every proposed new key added; existing rows unchanged."""
-    return dimension.dim_insert_missing(
-        tables.event_kinds(spark, tables_dir), tables.event_kind_updates(spark, tables_dir)
-    )
+    """The dimension with every proposed new key added; existing rows unchanged.
+
+    Proposals refused for a null key or category are reported in the log.
+    """
+    updates = tables.event_kind_updates(spark, tables_dir)
+    refused = dimension.refused_proposals(updates).select("update_id").collect()
+    if refused:
+        log.warning("refused %d dimension proposals with a null key or category: %s",
+                    len(refused), sorted(r["update_id"] for r in refused))
+    return dimension.dim_insert_missing(tables.event_kinds(spark, tables_dir), updates)
 
 
 def refused_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
