@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FEED_KEY_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1\d|2[0-3])\.json\.gz$"
-_LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})"
 _LEADING_HOUR = r"^\d{4}-\d{2}-\d{2}-(\d+)"
 
 
@@ -23,9 +22,12 @@ def _strict_date(text: Column) -> Column:
 
 
 def file_date(source_file: Column | str) -> Column:
-    """The calendar date a file name starts with, or null."""
-    s = _col(source_file)
-    return F.when(s.rlike(_LEADING_DATE), _strict_date(F.regexp_extract(s, _LEADING_DATE, 1)))
+    """The calendar date a file name starts with, or null.
+
+    The strict ``yyyy-MM-dd`` parse of the first ten characters accepts exactly
+    a four-digit year, two-digit month and day, and a real date.
+    """
+    return _strict_date(F.substring(_col(source_file), 1, 10))
 
 
 def file_hour(source_file: Column | str) -> Column:

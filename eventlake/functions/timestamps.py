@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
-# Canonical form handed to the parser after the shape check: always 'T' and a zone.
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -26,18 +24,18 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """The instant written in ``text``, or null when the text is not a valid event time."""
+    """The instant written in ``text``, or null when the text is not a valid event time.
+
+    One regular-expression test checks the shape; the text is then put in one
+    canonical form (a 'T' separator and an explicit zone, 'Z' when none is
+    written) with plain string functions and converted by Spark's own
+    string-to-timestamp cast, which rejects impossible dates and times.
+    """
     text = _col(text)
-    zone = F.regexp_extract(text, EVENT_TIME_PATTERN, 3)
-    canonical = F.concat(
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 1),
-        F.lit("T"),
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 2),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    )
+    with_t = F.overlay(text, F.lit("T"), F.lit(11), F.lit(1))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    canonical = F.when(has_zone, with_t).otherwise(F.concat(with_t, F.lit("Z")))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

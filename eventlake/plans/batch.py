@@ -158,7 +158,7 @@ def _in_range(counts: DataFrame, start, end) -> DataFrame:
     return counts.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")) | d.isNull())
 
 
-def _check_new_rows(counts: DataFrame, start, end) -> LoadReport:
+def check_new_rows(counts: DataFrame, start, end) -> LoadReport:
     """Check new hourly rows before a load, in one aggregation over at most one row per day.
 
     Raises ``ConstraintError`` for nulls no load can fix (anything but the event
@@ -198,7 +198,7 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     configure(spark)
     counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = _check_new_rows(counts, start, end)
+        report = check_new_rows(counts, start, end)
         report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
         report.inserted = write_days(publishable(counts).repartition("date"), lake.served, "date")
     finally:
