@@ -6,6 +6,7 @@ Layers live under one lake root::
     <root>/quarantine  refused raw rows with their reason, partitioned by file_date
     <root>/gold        hourly counts, partitioned by date
     <root>/served      the served fact table, partitioned by date
+    <root>/withheld    hourly rows a load could not publish (null event type), by date
 
 Every write replaces only the date partitions it writes, so rerunning a range
 (or restarting after a failure at any step) leaves the same tables, and a
@@ -72,6 +73,10 @@ class Lake:
     def served(self) -> str:
         return f"{self.root}/served"
 
+    @property
+    def withheld(self) -> str:
+        return f"{self.root}/withheld"
+
 
 @dataclass
 class CleanReport:
@@ -199,6 +204,8 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = check_new_rows(counts, start, end)
+        if report.withheld:
+            write_days(withheld(counts).repartition("date"), lake.withheld, "date")
         report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
         report.inserted = write_days(publishable(counts).repartition("date"), lake.served, "date")
     finally:
@@ -215,7 +222,7 @@ def append_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     configure(counts.sparkSession)
     counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_withheld = withheld(counts).count()
+        n_withheld = write_days(withheld(counts).repartition("date"), lake.withheld, "date")
         n = write_days(publishable(counts).repartition("date"), lake.served, "date", mode="append")
     finally:
         counts.unpersist()

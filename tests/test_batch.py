@@ -104,6 +104,8 @@ def test_load_twice_gives_one_copy(spark, workdir):
     after_first = _rows(read_days(spark, lake.served, schemas.FACT))
     second = load_replace_job(counts, lake, "2025-01-15", "2025-01-15")
     assert first.deleted == 2 and first.inserted == 1 and first.withheld == 1
+    held = read_days(spark, lake.withheld, schemas.GOLD).collect()
+    assert len(held) == 1 and held[0]["event_type"] is None and held[0]["is_bot"] is True
     assert second.deleted == first.inserted
     assert _rows(read_days(spark, lake.served, schemas.FACT)) == after_first
     assert Counter({k: v for k, v in after_first.items() if k[4] == dt.date(2025, 1, 13)}) == Counter(
