@@ -111,8 +111,13 @@ def accepted_from(classified: DataFrame) -> DataFrame:
 
 def refused_from(classified: DataFrame) -> DataFrame:
     """Quarantine rows of a classified frame: the raw text of id and time, and the reason."""
+    parsed = F.col("reason") != F.lit(CORRUPT_JSON)
     return classified.where(F.col("reason").isNotNull()).select(
-        "source_file", "id", F.col("raw_created_at").alias("created_at"), "reason", "file_date"
+        "source_file",
+        F.when(parsed, F.col("id")).alias("id"),
+        F.when(parsed, F.col("raw_created_at")).alias("created_at"),
+        "reason",
+        "file_date",
     )
 
 
@@ -128,8 +133,12 @@ def refused_rows(raw: DataFrame) -> DataFrame:
     """Every refused raw row with its reason and file date."""
     event_time = parse_event_time("created_at")
     reason = refusal_reason(event_time)
+    parsed = F.col("corrupt_record").isNull()
     return raw.where(reason.isNotNull()).select(
-        "source_file", "id", "created_at", reason.alias("reason"),
+        "source_file",
+        F.when(parsed, F.col("id")).alias("id"),
+        F.when(parsed, F.col("created_at")).alias("created_at"),
+        reason.alias("reason"),
         file_date("source_file").alias("file_date"),
     )
 

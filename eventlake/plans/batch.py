@@ -37,7 +37,7 @@ from eventlake.plans.settings import FEED_END, FEED_START
 from eventlake.session import configure, new_run_dir
 from eventlake.sources import tables
 from eventlake.sources.feed_files import day_range
-from eventlake.sources.lake import path_exists, read_days, write_days
+from eventlake.sources.lake import empty_days, path_exists, read_days, write_days
 from eventlake.plans import sql_fragments as q
 
 log = logging.getLogger(__name__)
@@ -91,6 +91,7 @@ class LoadReport:
     deleted: int
     withheld: int
     withheld_by_rule: dict[str, int] = field(default_factory=dict)
+    emptied_days: list[dt.date] = field(default_factory=list)
 
 
 def _missing_days(spark: SparkSession, present: DataFrame, start, end) -> list[dt.date]:
@@ -168,7 +169,9 @@ def check_new_rows(counts: DataFrame, start, end) -> LoadReport:
 
     Raises ``ConstraintError`` for nulls no load can fix (anything but the event
     type, whose rows are withheld) and ``MissingDaysError`` when a day of the
-    range would receive no row.
+    range has no hourly row at all, i.e. no accepted feed row.  Days whose rows
+    are all withheld are returned in ``LoadReport.emptied_days``: the load
+    leaves them without rows.
     """
     nulls = {c: F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in checks.FACT_NOT_NULL}
     per_day = counts.groupBy("date").agg(
@@ -178,26 +181,29 @@ def check_new_rows(counts: DataFrame, start, end) -> LoadReport:
     fatal = {k: v for k, v in rules.items() if v and k != "null_event_type"}
     if fatal:
         raise ConstraintError(f"new rows break not-null rules: {fatal}")
-    have = {r["date"] for r in per_day if r["_publishable"] > 0}
+    have = {r["date"] for r in per_day}
     missing = [d for d in day_range(start, end) if d not in have]
     if missing:
-        raise MissingDaysError(f"no rows to publish for {missing}")
+        raise MissingDaysError(f"no accepted feed rows for {missing}")
     n_withheld = rules["null_event_type"]
     if n_withheld:
         log.warning("withheld %d hourly rows with a null event type", n_withheld)
-    return LoadReport(inserted=0, deleted=0, withheld=n_withheld, withheld_by_rule=rules)
+    emptied = sorted(r["date"] for r in per_day if r["_publishable"] == 0)
+    return LoadReport(inserted=0, deleted=0, withheld=n_withheld, withheld_by_rule=rules,
+                      emptied_days=emptied)
 
 
 def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     """Replace the served rows of ``start`` to ``end`` with ``counts``.
 
     The checks run first and a failed check changes nothing.  Every day of the
-    range receives rows (a day without them fails the job), so the dynamic
-    partition overwrite replaces every day of the range: old rows of the range
-    are deleted and the new ones inserted by one write job, whose commit swaps
-    each day's partition as a unit.  The new counts are small (one row per
-    hour, type and bot flag) and are persisted, so the checks and the write
-    share one computation of them.
+    range has new rows (a day without accepted feed rows fails the job), so the
+    dynamic partition overwrite replaces every day of the range: old rows of the
+    range are deleted and the new ones inserted by one write job, whose commit
+    swaps each day's partition as a unit.  A day whose new rows were all
+    withheld is then emptied, so no old row of the range survives.  The new
+    counts are small (one row per hour, type and bot flag) and are persisted, so
+    the checks and the writes share one computation of them.
     """
     spark = counts.sparkSession
     configure(spark)
@@ -208,6 +214,8 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
             write_days(withheld(counts).repartition("date"), lake.withheld, "date")
         report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
         report.inserted = write_days(publishable(counts).repartition("date"), lake.served, "date")
+        if path_exists(spark, lake.served):
+            empty_days(spark, lake.served, schemas.FACT, report.emptied_days)
     finally:
         counts.unpersist()
     log.info("load %s..%s: %s", start, end, report)

@@ -8,6 +8,7 @@ date range that Spark turns into partition filters.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,3 +70,28 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
     if end is not None:
         df = df.where(F.col(partition_col) <= F.lit(end).cast("date"))
     return df
+
+
+def empty_days(spark: SparkSession, path: str, schema: T.StructType, days: list[dt.date],
+               partition_col: str = "date") -> None:
+    """Leave the given date partitions of a layer without rows.
+
+    Uses Spark's static-partition overwrite (an ``INSERT OVERWRITE ... PARTITION``
+    with no rows) through a temporary unmanaged catalog table over ``path``;
+    dropping that table keeps the data.
+    """
+    if not days:
+        return
+    name = f"eventlake_layer_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    data_cols = [f for f in schema.fields if f.name != partition_col]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{partition_col}`) "
+              f"LOCATION '{location}'")
+    try:
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = DATE'{day}') "
+                      f"SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -170,3 +170,21 @@ def test_batch_fails_before_writing_when_a_day_is_empty(spark, small_tables, wor
                   tables.fact_event_counts(spark, small_tables), lake, "2025-04-01", "2025-04-01")
     assert read_days(spark, lake.silver, schemas.SILVER).count() == 0
     assert read_days(spark, lake.served, schemas.FACT).count() == 0
+
+
+def test_day_with_only_withheld_rows_is_emptied(spark, workdir):
+    lake = Lake(workdir)
+    _served(spark, lake, [fact_row("2025-01-15", 9, "PushEvent", False, 7),
+                          fact_row("2025-01-16", 9, "PushEvent", False, 3),
+                          fact_row("2025-01-17", 9, "PushEvent", False, 1)])
+    # Made-up feed: the 16th has only an event without a type.
+    raw = raw_frame(spark, [
+        raw_row("2025-01-15-9.json.gz", "1", "PushEvent", "2025-01-15T09:00:00Z", "ann", 1),
+        raw_row("2025-01-16-9.json.gz", "2", None, "2025-01-16T09:00:00Z", "ann", 1),
+    ])
+    report = load_replace_job(hourly_counts_of_days(raw, "2025-01-15", "2025-01-16"), lake,
+                              "2025-01-15", "2025-01-16")
+    assert report.emptied_days == [dt.date(2025, 1, 16)] and report.deleted == 2
+    served = _rows(read_days(spark, lake.served, schemas.FACT))
+    assert served == Counter({tuple(fact_row("2025-01-15", 9, "PushEvent", False, 1)): 1,
+                              tuple(fact_row("2025-01-17", 9, "PushEvent", False, 1)): 1})
