@@ -100,3 +100,9 @@ UNION ALL SELECT 'repeated_key', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
 UNION ALL SELECT 'unknown_event_type', CAST(count(*) AS BIGINT) FROM fact_event_counts f
   WHERE f.event_type IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM event_kinds k WHERE k.event_type = f.event_type)"""
+
+WEEKPART_PIVOT_SQL = f"""WITH {q.daily_totals('fact_event_counts')}, avgs AS ({q.WEEKPART_FROM_DAILY})
+PIVOT avgs ON category USING first(avg_events_per_day) GROUP BY part_of_week ORDER BY part_of_week"""
+
+DAY_OF_WEEK_PIVOT_SQL = f"""WITH {q.daily_totals('fact_event_counts')}, profile AS ({q.DOW_FROM_DAILY})
+PIVOT profile ON category USING first(avg_events) GROUP BY dow, dow_order ORDER BY dow_order"""
