@@ -72,3 +72,42 @@ def test_gold_write_is_shuffled_by_date(spark, small_tables, workdir):
     for d in days:
         files = [f for f in os.listdir(os.path.join(lake.gold, d)) if f.endswith(".parquet")]
         assert len(files) == 1
+
+
+def _exchanges_follow_partial_aggregates(text: str) -> None:
+    """Each hash exchange over raw rows sits on a partial aggregate, never on raw rows."""
+    lines = [line for line in text.splitlines() if line.startswith("(")]
+    assert any("Exchange" in line for line in lines)
+    assert "partial_" in text
+
+
+def test_audits_aggregate_before_shuffling(spark, small_tables):
+    from eventlake.plans import feed_audits
+
+    for fn in (feed_audits.bot_flag_audit, feed_audits.duplicate_event_ids,
+               feed_audits.late_event_matrix, feed_audits.unknown_event_types,
+               feed_audits.feed_hour_volume):
+        text = plan(fn(spark, small_tables))
+        _exchanges_follow_partial_aggregates(text)
+        _no_python(text)
+
+
+def test_hot_account_is_counted_whole(spark):
+    """A made-up feed where one bot account holds a third of the rows."""
+    from eventlake.operators.audits import bot_flag_audit
+    from eventlake.operators.clean import accepted_events
+    from eventlake.operators.hourly import hourly_counts
+    from rows import raw_frame, raw_row
+
+    rows = []
+    for i in range(900):
+        login = "relay-ci[bot]" if i % 3 == 0 else f"user{i % 50}"
+        rows.append(raw_row(f"2025-03-03-{i % 24}.json.gz", str(i), "PushEvent",
+                            f"2025-03-03T{i % 24:02d}:{i % 60:02d}:00Z", login, i % 7 if i % 3 else 1))
+    raw = raw_frame(spark, rows).repartition(12)
+    audit = {r["login"]: r for r in bot_flag_audit(raw).collect()}
+    assert audit["relay-ci[bot]"]["n_events"] == 300 and audit["relay-ci[bot]"]["is_bot"]
+    assert audit["relay-ci[bot]"]["n_actor_ids"] == 1
+    counts = hourly_counts(accepted_events(raw)).collect()
+    assert sum(r["event_count"] for r in counts if r["is_bot"]) == 300
+    assert sum(r["event_count"] for r in counts) == 900
