@@ -32,9 +32,11 @@ def parse_event_time(text: Column | str) -> Column:
     string-to-timestamp cast, which rejects impossible dates and times.
     """
     text = _col(text)
-    with_t = F.overlay(text, F.lit("T"), F.lit(11), F.lit(1))
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    canonical = F.when(has_zone, with_t).otherwise(F.concat(with_t, F.lit("Z")))
+    canonical = F.concat(
+        F.overlay(text, F.lit("T"), F.lit(11), F.lit(1)),
+        F.when(has_zone, F.lit("")).otherwise(F.lit("Z")),
+    )
     return F.when(text.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp"))
 
 

@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 from eventlake import schemas
 from eventlake.functions.bots import BOT_SUFFIX
 from eventlake.operators import checks, landing
-from eventlake.operators.clean import accepted_from, classify, in_file_days, refused_from
+from eventlake.operators.clean import (
+    accepted_events,
+    accepted_from,
+    classify,
+    in_file_days,
+    refused_from,
+)
 from eventlake.operators.hourly import hourly_counts, publishable, withheld
 from eventlake.operators.reports import daily_category_totals, weekend_change, weekpart_average
 from eventlake.plans.settings import FEED_END, FEED_START
@@ -207,7 +213,10 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     """
     spark = counts.sparkSession
     configure(spark)
-    counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    # Persist before filtering: a filter on the derived date would otherwise be
+    # pushed below the aggregation and re-evaluated on every raw row.
+    cached = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _in_range(cached, start, end)
     try:
         report = check_new_rows(counts, start, end)
         if report.withheld:
@@ -217,7 +226,7 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
         if path_exists(spark, lake.served):
             empty_days(spark, lake.served, schemas.FACT, report.emptied_days)
     finally:
-        counts.unpersist()
+        cached.unpersist()
     log.info("load %s..%s: %s", start, end, report)
     return report
 
@@ -228,20 +237,20 @@ def append_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     A second run appends the same rows again, as a plain append load does.
     """
     configure(counts.sparkSession)
-    counts = _in_range(counts, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _in_range(cached, start, end)
     try:
         n_withheld = write_days(withheld(counts).repartition("date"), lake.withheld, "date")
         n = write_days(publishable(counts).repartition("date"), lake.served, "date", mode="append")
     finally:
-        counts.unpersist()
+        cached.unpersist()
     log.info("append %s..%s: %d rows appended, %d withheld", start, end, n, n_withheld)
     return LoadReport(inserted=n, deleted=0, withheld=n_withheld)
 
 
 def hourly_counts_of_days(raw: DataFrame, start, end) -> DataFrame:
     """Fresh hourly counts of the accepted rows of the files dated ``start`` to ``end``."""
-    classified = classify(in_file_days(raw, start, end))
-    return hourly_counts(accepted_from(classified))
+    return hourly_counts(accepted_events(in_file_days(raw, start, end)))
 
 
 @dataclass
@@ -289,7 +298,7 @@ def hourly_counts_days(spark: SparkSession, tables_dir: str, start=FEED_START,
     """Daily aggregate job over a range of feed files; returns the stored hourly counts."""
     lake = Lake(new_run_dir(spark, "hourly"))
     raw = tables.archive_events(spark, tables_dir)
-    aggregate_job(accepted_from(classify(in_file_days(raw, start, end))), lake)
+    aggregate_job(accepted_events(in_file_days(raw, start, end)), lake)
     return read_days(spark, lake.gold, schemas.GOLD, start, end)
 
 
