@@ -33,6 +33,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def cluster_settings(total_cores: int, partition_mb: int = 128) -> dict[str, str]:
+    """Sizing for a large cluster: settings to pass to the session builder.
+
+    * ``spark.sql.shuffle.partitions`` starts at three waves of tasks; adaptive
+      execution coalesces it down to ``partition_mb`` per partition at run time
+      and splits skewed partitions, so the same setting serves a day and a backfill.
+    * ``spark.sql.files.maxPartitionBytes`` keeps Parquet scan splits at
+      ``partition_mb``; gzip feed files cannot be split and are one task each.
+    """
+    size = f"{partition_mb}m"
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * partition_mb}m",
+        **RUNTIME_SETTINGS,
+    }
+
+
 def s3a_settings(endpoint: str, access_key: str, secret_key: str, tls: bool = True,
                  path_style: bool = True) -> dict[str, str]:
     """Hadoop S3A options for an object store holding the landing area and lake.

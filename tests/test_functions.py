@@ -96,3 +96,12 @@ def test_calendar_and_display(spark):
     texts = nums.select(value_text("v"), delta_text("p")).collect()
     assert [tuple(r) for r in texts] == [("1,234/day", "-12%"), ("7/day", "7%"), (None, None),
                                          ("1,234,567/day", "0%")]
+
+
+def test_cluster_settings_scale_with_cores():
+    from eventlake.session import cluster_settings
+
+    s = cluster_settings(4000)
+    assert s["spark.sql.shuffle.partitions"] == "12000"
+    assert s["spark.sql.files.maxPartitionBytes"] == "128m"
+    assert s["spark.sql.session.timeZone"] == "UTC"
