@@ -103,7 +103,7 @@ class LoadReport:
 def _missing_days(spark: SparkSession, present: DataFrame, start, end) -> list[dt.date]:
     """Days of the range absent from ``present`` (a frame with a ``date`` column).
 
-    Only the distinct dates (at most one per day of the range) reach the driver.
+    Only the distinct dates (at most one per day of the range) reach Spark's driver.
     """
     have = {r["date"] for r in present.select("date").distinct().collect()}
     return [d for d in day_range(start, end) if d not in have]
