@@ -8,7 +8,7 @@ cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.bots import BOT_SUFFIX, is_bot
@@ -136,17 +136,24 @@ def fact_gold_reconcile(fact: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Hour keys whose served and rebuilt counts differ, on dates both cover.
 
     ``rebuilt`` is publishable hourly counts of the feed.  Served repeats add up;
-    a key missing on one side shows a null there.
+    a key missing on one side shows a null there.  Both sides are joined once;
+    a window per date (at most hours x types x 2 rows a day, whatever the feed's
+    volume) then keeps the dates present on both sides, so the raw feed behind
+    ``rebuilt`` is scanned once.
     """
     key = ["hour_ts", "event_type", "is_bot"]
     served = fact.groupBy(*key, "date").agg(F.sum("event_count").cast("bigint").alias("fact_count"))
     fresh = rebuilt.select(*key, "date", F.col("event_count").alias("rebuilt_count"))
-    common = served.select("date").distinct().join(fresh.select("date").distinct(), "date")
-    served = served.join(common, "date", "left_semi")
-    fresh = fresh.join(common, "date", "left_semi")
     both = served.join(fresh, [*key, "date"], "full_outer")
-    return both.where(~F.col("fact_count").eqNullSafe(F.col("rebuilt_count"))).select(
-        *key, "fact_count", "rebuilt_count"
+    day = Window.partitionBy("date")
+    covered = (
+        F.max(F.col("fact_count").isNotNull()).over(day)
+        & F.max(F.col("rebuilt_count").isNotNull()).over(day)
+    )
+    return (
+        both.withColumn("_covered", covered)
+        .where(F.col("_covered") & ~F.col("fact_count").eqNullSafe(F.col("rebuilt_count")))
+        .select(*key, "fact_count", "rebuilt_count")
     )
 
 

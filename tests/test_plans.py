@@ -111,3 +111,19 @@ def test_hot_account_is_counted_whole(spark):
     counts = hourly_counts(accepted_events(raw)).collect()
     assert sum(r["event_count"] for r in counts if r["is_bot"]) == 300
     assert sum(r["event_count"] for r in counts) == 900
+
+
+def _raw_scans(text: str) -> int:
+    return sum(1 for line in text.splitlines()
+               if line.startswith("Location") and "archive_events" in line)
+
+
+def test_feed_queries_scan_the_raw_table_once(spark, small_tables):
+    from eventlake.plans import feed_audits, quarantine
+
+    for fn in (feed_reports.feed_weekend_change, feed_reports.feed_day_of_week_profile,
+               feed_reports.feed_label_totals, feed_reports.feed_coverage_summary,
+               feed_audits.fact_gold_reconcile, feed_audits.late_event_matrix,
+               feed_audits.feed_hour_volume, feed_audits.unknown_event_types,
+               quarantine.reject_counts):
+        assert _raw_scans(plan(fn(spark, small_tables))) == 1, fn.__name__
