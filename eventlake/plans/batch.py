@@ -14,7 +14,9 @@ range run equals the union of its single-day runs: a raw row is accepted only
 when its event date is its file's date, so the days never overlap.
 
 The raw feed is scanned once per clean run: the narrow classified projection
-(no payloads) is persisted and split into events and quarantine.
+(no payloads) is persisted and split into events and quarantine.  A one-day run
+over the hourly files writes one file per input file and needs no shuffle; a
+multi-day run regroups rows by day before writing (see ``clean_job``).
 """
 
 from __future__ import annotations
@@ -128,8 +130,16 @@ def clean_job(raw: DataFrame, lake: Lake, start, end, bot_suffix: str = BOT_SUFF
             missing = _missing_days(spark, accepted, start, end)
             if missing:
                 raise MissingDaysError(f"no accepted feed rows for {missing}")
+        refused = refused_from(classified)
+        if len(day_range(start, end)) > 1:
+            # A backfill's input tasks each hold many days; without regrouping
+            # every task would write a file into every day.  The rebalance hint
+            # groups rows by day while adaptive execution splits large days
+            # and merges small ones, so files stay near the advisory size.
+            accepted = accepted.hint("rebalance", "date")
+            refused = refused.hint("rebalance", "file_date")
         n_accepted = write_days(accepted, lake.silver, "date")
-        n_rejected = write_days(refused_from(classified), lake.quarantine, "file_date")
+        n_rejected = write_days(refused, lake.quarantine, "file_date")
     finally:
         classified.unpersist()
     report = CleanReport(raw=n_accepted + n_rejected, accepted=n_accepted, rejected=n_rejected)

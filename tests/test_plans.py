@@ -127,3 +127,14 @@ def test_feed_queries_scan_the_raw_table_once(spark, small_tables):
                feed_audits.feed_hour_volume, feed_audits.unknown_event_types,
                quarantine.reject_counts):
         assert _raw_scans(plan(fn(spark, small_tables))) == 1, fn.__name__
+
+
+def test_backfill_writes_few_files_per_day(spark, small_tables, workdir):
+    import os
+
+    lake = Lake(workdir)
+    raw = tables.archive_events(spark, small_tables).repartition(8)
+    clean_job(raw, lake, "2025-03-03", "2025-03-09")
+    for day in sorted(d for d in os.listdir(lake.silver) if d.startswith("date=")):
+        files = [f for f in os.listdir(os.path.join(lake.silver, day)) if f.endswith(".parquet")]
+        assert len(files) == 1, day
