@@ -3,10 +3,15 @@
     python -m eventlake pipeline --landing s3a://landing --lake s3a://lake/events \\
         --start 2025-03-03 --end 2025-03-30 [--feed-url https://...] [--snapshot path]
     python -m eventlake report weekend_change --tables /data/tables [--output path]
+    python -m eventlake stream --landing s3a://landing --lake s3a://lake/events \
+        --checkpoints s3a://lake/_checkpoints [--publish] [--once]
 
 ``pipeline`` runs the daily batch for a range (fetch when a feed URL is given,
 clean, aggregate, publish into the lake's served table).  ``report`` runs one
 report or job of ``eventlake.plans`` over a tables folder and shows or writes it.
+``stream`` cleans and counts hourly files as they land, continuously (or once
+over what has landed, with ``--once``); with ``--publish`` each touched day is
+also replaced in the served table.
 """
 
 from __future__ import annotations
@@ -28,8 +33,12 @@ from eventlake.plans import (
     quarantine,
     served_reports,
 )
+from eventlake.plans.batch import Lake
 from eventlake.plans.pipeline import run_pipeline
 from eventlake.session import configure
+from eventlake.streaming.clean_stream import start_clean_stream
+from eventlake.streaming.hourly_stream import start_hourly_stream
+from eventlake.streaming.sources import feed_file_stream
 
 REPORT_MODULES = [served_reports, feed_reports, feed_audits, quarantine, landing_checks,
                   dimension_updates, batch, continuous]
@@ -57,6 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("name")
     r.add_argument("--tables", required=True)
     r.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    st = sub.add_parser("stream", help="clean and count landed files continuously")
+    st.add_argument("--landing", required=True)
+    st.add_argument("--lake", required=True)
+    st.add_argument("--checkpoints", required=True)
+    st.add_argument("--publish", action="store_true", help="replace touched days in served")
+    st.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    st.add_argument("--max-files-per-trigger", type=int, default=24)
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"eventlake-{args.command}").getOrCreate())
@@ -65,6 +81,16 @@ def main(argv: list[str] | None = None) -> int:
         report = run_pipeline(spark, args.landing, args.lake, args.start, args.end,
                               base_url=args.feed_url, served_snapshot=snapshot)
         print(json.dumps(asdict(report), default=str))
+    elif args.command == "stream":
+        lake = Lake(args.lake.rstrip("/"))
+        source = lambda: feed_file_stream(spark, args.landing, args.max_files_per_trigger)
+        queries = start_clean_stream(source(), lake.silver, lake.quarantine,
+                                     f"{args.checkpoints}/clean", available_now=args.once)
+        queries.append(start_hourly_stream(source(), lake.gold, f"{args.checkpoints}/hourly",
+                                           served_path=lake.served if args.publish else None,
+                                           available_now=args.once))
+        for query in queries:
+            query.awaitTermination()
     else:
         df = _report(args.name)(spark, args.tables)
         if args.output:

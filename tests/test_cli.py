@@ -12,3 +12,27 @@ def test_report_to_parquet(spark, small_tables, workdir):
     assert main(["report", "weekend_change", "--tables", small_tables, "--output", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert {r["category"] for r in rows} == {"mechanical", "human-social"}
+
+
+def test_stream_once_over_landed_files(spark, workdir):
+    import gzip
+    import json
+
+    from eventlake import schemas
+    from eventlake.sources.lake import read_days
+
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    # Made-up feed lines.
+    with gzip.open(os.path.join(landing, "2025-01-15-9.json.gz"), "wt") as f:
+        for i in range(3):
+            f.write(json.dumps({"id": str(i), "type": "PushEvent",
+                                "created_at": f"2025-01-15T09:0{i}:00Z",
+                                "actor": {"id": 1, "login": "ann"}}) + "\n")
+    lake = os.path.join(workdir, "lake")
+    assert main(["stream", "--landing", "file://" + landing, "--lake", lake,
+                 "--checkpoints", os.path.join(workdir, "ckpt"), "--once", "--publish"]) == 0
+    gold = read_days(spark, os.path.join(lake, "gold"), schemas.GOLD).collect()
+    assert [r["event_count"] for r in gold] == [3]
+    assert read_days(spark, os.path.join(lake, "served"), schemas.FACT).count() == 1
+    assert read_days(spark, os.path.join(lake, "silver"), schemas.SILVER).count() == 3
