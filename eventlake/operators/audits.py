@@ -15,6 +15,7 @@ from eventlake.functions.bots import BOT_SUFFIX, is_bot
 from eventlake.functions.feed_keys import file_date, file_hour, parse_feed_key
 from eventlake.functions.timestamps import MICROS_PER_DAY, MICROS_PER_HOUR, parse_event_time, utc_date
 from eventlake.operators.clean import refusal_reason
+from eventlake.operators.dimension import unknown_types
 from eventlake.operators.hourly import hourly_counts, publishable
 
 
@@ -95,9 +96,7 @@ def unknown_event_types(raw: DataFrame, dim: DataFrame) -> DataFrame:
 
     Types are counted first, so the anti-join runs over one row per distinct type.
     """
-    keys = dim.select(F.col("event_type").alias("_k")).where(F.col("_k").isNotNull())
-    counts = accepted_type_counts(raw)
-    return counts.join(keys, counts["event_type"] == keys["_k"], "left_anti")
+    return unknown_types(accepted_type_counts(raw), dim)
 
 
 def bot_flag_audit(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:

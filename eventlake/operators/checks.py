@@ -72,11 +72,6 @@ def dimension_constraint_check(updates: DataFrame) -> DataFrame:
     ).unionByName(_rules_frame(repeated, [("repeated_event_type", F.col("repeated"))]))
 
 
-def violations(checks: list[DataFrame]) -> DataFrame:
-    """The rules with at least one violation among several check results."""
-    return reduce(DataFrame.unionByName, checks).where(F.col("n_violations") > 0)
-
-
 def constraint_violations(df: DataFrame, not_null: list[str], unique: list[str] | None = None
                           ) -> DataFrame:
     """Generic table check: ``null_<column>`` for each not-null column and, with a key,
