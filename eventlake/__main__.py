@@ -36,6 +36,7 @@ from eventlake.plans import (
 from eventlake.plans.batch import Lake
 from eventlake.plans.pipeline import run_pipeline
 from eventlake.session import configure
+from eventlake.sources.jdbc import JdbcTarget
 from eventlake.streaming.clean_stream import start_clean_stream
 from eventlake.streaming.hourly_stream import start_hourly_stream
 from eventlake.streaming.sources import feed_file_stream
@@ -62,6 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--end", required=True)
     p.add_argument("--feed-url")
     p.add_argument("--snapshot", help="Parquet snapshot that seeds the served table")
+    p.add_argument("--jdbc-url", help="publish to this database instead of the served table")
+    p.add_argument("--jdbc-table", default="fact_event_counts")
+    p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
+                   help="connection property such as user=loader or driver=org.postgresql.Driver")
     r = sub.add_parser("report", help="run one report over a tables folder")
     r.add_argument("name")
     r.add_argument("--tables", required=True)
@@ -78,8 +83,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"eventlake-{args.command}").getOrCreate())
     if args.command == "pipeline":
         snapshot = spark.read.parquet(args.snapshot) if args.snapshot else None
+        jdbc = None
+        if args.jdbc_url:
+            props = dict(item.split("=", 1) for item in args.jdbc_property)
+            jdbc = JdbcTarget(args.jdbc_url, args.jdbc_table, props)
         report = run_pipeline(spark, args.landing, args.lake, args.start, args.end,
-                              base_url=args.feed_url, served_snapshot=snapshot)
+                              base_url=args.feed_url, served_snapshot=snapshot, jdbc=jdbc)
         print(json.dumps(asdict(report), default=str))
     elif args.command == "stream":
         lake = Lake(args.lake.rstrip("/"))
