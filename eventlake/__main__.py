@@ -67,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--jdbc-table", default="fact_event_counts")
     p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
                    help="connection property such as user=loader or driver=org.postgresql.Driver")
+    p.add_argument("--jdbc-properties-file",
+                   help="file of KEY=VALUE lines (keeps the password off the command line)")
     r = sub.add_parser("report", help="run one report over a tables folder")
     r.add_argument("name")
     r.add_argument("--tables", required=True)
@@ -85,7 +87,11 @@ def main(argv: list[str] | None = None) -> int:
         snapshot = spark.read.parquet(args.snapshot) if args.snapshot else None
         jdbc = None
         if args.jdbc_url:
-            props = dict(item.split("=", 1) for item in args.jdbc_property)
+            items = list(args.jdbc_property)
+            if args.jdbc_properties_file:
+                with open(args.jdbc_properties_file, encoding="utf-8") as fh:
+                    items += [line.strip() for line in fh if "=" in line and not line.startswith("#")]
+            props = dict(item.split("=", 1) for item in items)
             jdbc = JdbcTarget(args.jdbc_url, args.jdbc_table, props)
         report = run_pipeline(spark, args.landing, args.lake, args.start, args.end,
                               base_url=args.feed_url, served_snapshot=snapshot, jdbc=jdbc)
