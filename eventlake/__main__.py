@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import sys
 from dataclasses import asdict
 
@@ -81,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
     st.add_argument("--max-files-per-trigger", type=int, default=24)
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
 
     spark = configure(SparkSession.builder.appName(f"eventlake-{args.command}").getOrCreate())
     if args.command == "pipeline":
