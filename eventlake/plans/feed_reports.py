@@ -43,6 +43,16 @@ def feed_day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.day_of_week_profile(feed_daily_category_totals(spark, tables_dir))
 
 
+def feed_weekpart_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's headline as a table: parts of the week by categories."""
+    return reports.weekpart_pivot(feed_weekpart_average(spark, tables_dir))
+
+
+def feed_day_of_week_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's day-of-week profile as a table: days present by categories."""
+    return reports.day_of_week_pivot(feed_day_of_week_profile(spark, tables_dir))
+
+
 def feed_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-bot accepted feed events per display label, largest first."""
     return reports.label_totals(
@@ -70,3 +80,9 @@ FEED_DAY_OF_WEEK_PROFILE_SQL = f"WITH {_FEED_DAILY} {q.DOW_FROM_DAILY}"
 FEED_LABEL_TOTALS_SQL = f"WITH {q.CLASSIFIED}, {q.ACCEPTED}, {q.HOURLY} {q.label_totals('hourly')}"
 
 FEED_COVERAGE_SUMMARY_SQL = f"WITH {q.CLASSIFIED}, {q.ACCEPTED} {q.coverage('accepted')}"
+
+FEED_WEEKPART_PIVOT_SQL = f"""WITH {_FEED_DAILY}, avgs AS ({q.WEEKPART_FROM_DAILY})
+PIVOT avgs ON category USING first(avg_events_per_day) GROUP BY part_of_week ORDER BY part_of_week"""
+
+FEED_DAY_OF_WEEK_PIVOT_SQL = f"""WITH {_FEED_DAILY}, profile AS ({q.DOW_FROM_DAILY})
+PIVOT profile ON category USING first(avg_events) GROUP BY dow, dow_order ORDER BY dow_order"""
