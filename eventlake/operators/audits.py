@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.bots import BOT_SUFFIX, is_bot
 from eventlake.functions.feed_keys import file_date, file_hour, parse_feed_key
 from eventlake.functions.timestamps import MICROS_PER_DAY, MICROS_PER_HOUR, parse_event_time, utc_date
-from eventlake.operators.clean import refusal_reason
+from eventlake.operators.clean import is_accepted
 from eventlake.operators.dimension import unknown_types
 from eventlake.operators.hourly import hourly_counts, publishable
 
@@ -80,9 +80,8 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
 
 def accepted_type_counts(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
     """Accepted rows per raw type value: ``(event_type, n_events, n_bot_events)``."""
-    reason = refusal_reason(parse_event_time("created_at"))
     return (
-        raw.where(reason.isNull())
+        raw.where(is_accepted(parse_event_time("created_at")))
         .groupBy(F.col("type").alias("event_type"))
         .agg(
             F.count(F.lit(1)).alias("n_events"),
@@ -115,10 +114,10 @@ def bot_flag_audit(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
 
 def feed_hour_volume(raw: DataFrame, objects: DataFrame) -> DataFrame:
     """Raw and accepted rows per landed hourly file; files with no rows give zeros."""
-    reason = refusal_reason(parse_event_time("created_at"))
+    accepted = is_accepted(parse_event_time("created_at"))
     per_file = raw.groupBy(F.col("source_file").alias("object_key")).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(reason.isNull()).alias("accepted_rows"),
+        F.count_if(F.coalesce(accepted, F.lit(False))).alias("accepted_rows"),
     )
     feed_files = objects.where(parse_feed_key("object_key")["is_feed_key"]).select(
         "object_key", "size_bytes"

@@ -70,6 +70,15 @@ def refusal_reason(event_time: Column, source_file: Column | str = "source_file"
     )
 
 
+def is_accepted(event_time: Column, source_file: Column | str = "source_file") -> Column:
+    """Accepted rows: parsed JSON, and the UTC date of a valid time equals the file's date.
+
+    Equivalent to ``refusal_reason(...).isNull()`` inside a filter (a null on
+    either side of the date comparison does not pass), but evaluates the time once.
+    """
+    return F.col("corrupt_record").isNull() & (utc_date(event_time) == file_date(source_file))
+
+
 def in_file_days(raw: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Raw rows whose file name starts with a date from ``start`` to ``end`` inclusive.
 
@@ -124,9 +133,7 @@ def refused_from(classified: DataFrame) -> DataFrame:
 def accepted_events(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
     """Typed events of every accepted raw row (the silver layer)."""
     event_time = parse_event_time("created_at")
-    return raw.where(refusal_reason(event_time).isNull()).select(
-        *_silver_select(event_time, bot_suffix)
-    )
+    return raw.where(is_accepted(event_time)).select(*_silver_select(event_time, bot_suffix))
 
 
 def refused_rows(raw: DataFrame) -> DataFrame:
