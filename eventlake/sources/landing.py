@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.session import configure
+from eventlake.sources.lake import path_exists
+
+
+def _qualified(spark: SparkSession, uri: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString().rstrip("/")
 
 
 def list_landing(spark: SparkSession, landing_uri: str) -> DataFrame:
     """One row per object in the landing folder: ``object_key``, ``size_bytes``, ``last_modified``.
 
-    File contents are not read.  A landing folder that does not exist yet lists
-    as empty; every other listing error is raised.
+    Keys are paths relative to the landing folder, so an object in a subfolder
+    never looks like a top-level hourly file.  File contents are not read.  A
+    landing folder that does not exist yet lists as empty; every other listing
+    error is raised.
     """
     configure(spark)
-    try:
-        files = spark.read.format("binaryFile").load(landing_uri.rstrip("/") + "/*")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schemas.LANDING_OBJECT)
-        raise
+    if not path_exists(spark, landing_uri):
+        return spark.createDataFrame([], schemas.LANDING_OBJECT)
+    root = _qualified(spark, landing_uri) + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(landing_uri))
     return files.select(
-        F.element_at(F.split("path", "/"), -1).alias("object_key"),
+        F.when(F.col("path").startswith(root), F.expr(f"substring(path, {len(root) + 1})"))
+        .otherwise(F.col("path")).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )

@@ -139,3 +139,17 @@ def test_fetch_gives_up_after_five_attempts(spark, workdir):
 def test_retry_waits_are_clamped():
     policy = RetryPolicy()
     assert [policy.wait(n) for n in range(1, 6)] == [2.0, 4.0, 8.0, 16.0, 30.0]
+
+
+def test_listing_keys_are_relative_to_the_landing_folder(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(os.path.join(landing, "old"))
+    for rel in ("2025-01-15-1.json.gz", "old/2025-01-15-2.json.gz"):
+        with open(os.path.join(landing, rel), "wb") as f:
+            f.write(b"x")
+    keys = sorted(r["object_key"] for r in list_landing(spark, "file://" + landing).collect())
+    assert keys == ["2025-01-15-1.json.gz", "old/2025-01-15-2.json.gz"]
+    manifest = hour_manifest(spark, "2025-01-15", "2025-01-15")
+    pending = pending_hours(manifest, list_landing(spark, "file://" + landing), "2025-01-15",
+                            "2025-01-15")
+    assert {r["hour"] for r in pending.collect()} == set(range(24)) - {1}
