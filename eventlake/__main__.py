@@ -81,6 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--publish", action="store_true", help="replace touched days in served")
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
     st.add_argument("--max-files-per-trigger", type=int, default=24)
+    st.add_argument("--watermark", help="drop hour state older than this delay, e.g. '2 days'")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
 
@@ -105,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
                                      f"{args.checkpoints}/clean", available_now=args.once)
         queries.append(start_hourly_stream(source(), lake.gold, f"{args.checkpoints}/hourly",
                                            served_path=lake.served if args.publish else None,
-                                           available_now=args.once))
+                                           available_now=args.once, watermark=args.watermark))
         for query in queries:
             query.awaitTermination()
     else:
