@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,24 +59,38 @@ def jdbc_append(df: DataFrame, target: JdbcTarget) -> None:
         "append").save()
 
 
-def jdbc_replace_days(spark: SparkSession, rows: DataFrame, target: JdbcTarget,
-                      start: dt.date | str, end: dt.date | str) -> int:
-    """Replace the target's rows of ``start`` to ``end`` with ``rows`` in one transaction.
-
-    Returns how many old rows were deleted.  ``rows`` must already have passed
-    the load checks (see ``eventlake.plans.batch``).
-    """
-    staging = f"{target.table}_staging_{uuid.uuid4().hex[:12]}"
+def _write_staging(rows: DataFrame, target: JdbcTarget, staging: str) -> None:
     rows.select(*FACT_COLUMNS).write.format("jdbc").options(
         **target.writer_options(staging)).mode("overwrite").save()
+
+
+def _jvm_connection(spark: SparkSession, target: JdbcTarget):
+    """A ``java.sql.Connection`` opened on Spark's driver through the session's gateway."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in target.properties.items():
-        if key not in ("driver",):
+        if key != "driver":
             props.setProperty(key, value)
     if "driver" in target.properties:
         jvm.java.lang.Class.forName(target.properties["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
+    return jvm.java.sql.DriverManager.getConnection(target.url, props)
+
+
+def jdbc_replace_days(spark: SparkSession, rows: DataFrame, target: JdbcTarget,
+                      start: dt.date | str, end: dt.date | str,
+                      connect: Callable[[], object] | None = None,
+                      write_staging: Callable[[DataFrame, JdbcTarget, str], None] = _write_staging
+                      ) -> int:
+    """Replace the target's rows of ``start`` to ``end`` with ``rows`` in one transaction.
+
+    Returns how many old rows were deleted.  ``rows`` must already have passed
+    the load checks (see ``eventlake.plans.batch``).  ``connect`` and
+    ``write_staging`` default to a JDBC connection on Spark's driver and Spark's
+    JDBC writer.
+    """
+    staging = f"{target.table}_staging_{uuid.uuid4().hex[:12]}"
+    write_staging(rows, target, staging)
+    conn = connect() if connect is not None else _jvm_connection(spark, target)
     try:
         conn.setAutoCommit(False)
         try:
