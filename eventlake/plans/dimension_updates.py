@@ -56,3 +56,6 @@ UNION ALL SELECT 'null_category', CAST(count(*) FILTER (WHERE category IS NULL)
 FROM event_kind_updates
 UNION ALL SELECT 'repeated_event_type', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
 FROM (SELECT count(*) AS n FROM event_kind_updates WHERE event_type IS NOT NULL GROUP BY event_type) g"""
+
+REFUSED_PROPOSALS_SQL = """SELECT * FROM event_kind_updates
+WHERE event_type IS NULL OR category IS NULL"""
