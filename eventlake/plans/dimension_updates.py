@@ -57,5 +57,7 @@ FROM event_kind_updates
 UNION ALL SELECT 'repeated_event_type', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
 FROM (SELECT count(*) AS n FROM event_kind_updates WHERE event_type IS NOT NULL GROUP BY event_type) g"""
 
-REFUSED_PROPOSALS_SQL = """SELECT * FROM event_kind_updates
+REFUSED_PROPOSALS_SQL = """SELECT update_id, event_type, category, label,
+       timezone('UTC', proposed_at) AS proposed_at
+FROM event_kind_updates
 WHERE event_type IS NULL OR category IS NULL"""
