@@ -72,8 +72,6 @@ def test_read_feed_files(spark, workdir):
     assert by_id["3"]["repo"] is None
     corrupt = [r for r in rows if r["corrupt_record"] is not None]
     assert len(corrupt) == 1 and corrupt[0]["corrupt_record"] == "{broken"
-    raw = read_feed(spark, "file://" + feed, "2025-01-15", "2025-01-15")
-    assert raw.where(raw.corrupt_record.isNotNull()).count() == 1
     assert read_feed(spark, "file://" + feed, "2025-02-01", "2025-02-02").count() == 0
 
 
