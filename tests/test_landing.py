@@ -72,6 +72,11 @@ def test_read_feed_files(spark, workdir):
     assert by_id["3"]["repo"] is None
     corrupt = [r for r in rows if r["corrupt_record"] is not None]
     assert len(corrupt) == 1 and corrupt[0]["corrupt_record"] == "{broken"
+    from eventlake.operators.clean import reject_counts
+
+    raw = read_feed(spark, "file://" + feed, "2025-01-15", "2025-01-15")
+    counts = {r["reason"]: r["n_rows"] for r in reject_counts(raw, "2025-01-15", "2025-01-15").collect()}
+    assert counts == {"corrupt_json": 1}
     assert read_feed(spark, "file://" + feed, "2025-02-01", "2025-02-02").count() == 0
 
 
