@@ -138,3 +138,20 @@ def test_backfill_writes_few_files_per_day(spark, small_tables, workdir):
     for day in sorted(d for d in os.listdir(lake.silver) if d.startswith("date=")):
         files = [f for f in os.listdir(os.path.join(lake.silver, day)) if f.endswith(".parquet")]
         assert len(files) == 1, day
+
+
+def test_hot_group_of_copies(spark):
+    """A made-up feed where a third of the rows are copies of one line, spread over files."""
+    from eventlake.operators.audits import duplicate_event_ids
+    from rows import raw_frame, raw_row
+
+    copy = dict(type="PushEvent", created_at="2025-03-03T10:00:00Z", login="relay-ci[bot]",
+                actor_id=1, repo_name="org/app")
+    rows = [raw_row(f"2025-03-03-{10 + i % 3}.json.gz", "42", **copy) for i in range(300)]
+    rows += [raw_row("2025-03-03-11.json.gz", str(1000 + i), "WatchEvent",
+                     "2025-03-03T11:00:00Z", f"user{i}", i) for i in range(600)]
+    rows.append(raw_row("2025-03-03-12.json.gz", "7", "PushEvent", "2025-03-03T12:00:00Z", "a", 1))
+    rows.append(raw_row("2025-03-03-12.json.gz", "7", "PushEvent", "2025-03-03T12:00:01Z", "a", 1))
+    raw = raw_frame(spark, rows).repartition(12)
+    got = {r["id"]: tuple(r)[1:] for r in duplicate_event_ids(raw).collect()}
+    assert got == {"42": (300, 3, True), "7": (2, 1, False)}
