@@ -46,7 +46,12 @@ def http_get(url: str, timeout: float) -> bytes:
         return response.read()
 
 
-def _filesystem(landing_uri: str):
+def default_filesystem(landing_uri: str):
+    """``(pyarrow filesystem, root path)`` for a landing URI (``s3a://`` is read as ``s3://``).
+
+    Object-store credentials then come from pyarrow's own defaults; pass a
+    ``filesystem`` factory to ``fetch_hours`` to supply them explicitly.
+    """
     from pyarrow import fs
 
     uri = landing_uri.replace("s3a://", "s3://", 1)
@@ -67,9 +72,9 @@ def download_with_retries(url: str, policy: RetryPolicy, fetch: Callable, sleep:
 
 
 def _fetch_partition(landing_uri: str, base_url: str | None, policy: RetryPolicy,
-                     fetch: Callable, sleep: Callable):
+                     fetch: Callable, sleep: Callable, filesystem_factory: Callable):
     def run(batches):
-        filesystem, root = _filesystem(landing_uri)
+        filesystem, root = filesystem_factory(landing_uri)
         from pyarrow import fs as pafs
 
         for batch in batches:
@@ -96,16 +101,18 @@ def _fetch_partition(landing_uri: str, base_url: str | None, policy: RetryPolicy
 
 def fetch_hours(pending: DataFrame, landing_uri: str, base_url: str | None = None,
                 parallelism: int = 8, policy: RetryPolicy = RetryPolicy(),
-                fetch: Callable = http_get, sleep: Callable = time.sleep) -> DataFrame:
+                fetch: Callable = http_get, sleep: Callable = time.sleep,
+                filesystem: Callable = default_filesystem) -> DataFrame:
     """Land every pending hour (``key`` and optionally ``url`` columns).
 
     Runs the downloads once and returns their status rows
-    ``(key, size_bytes, attempts, status)`` as a small DataFrame.
+    ``(key, size_bytes, attempts, status)`` as a small DataFrame.  ``filesystem``
+    maps the landing URI to ``(pyarrow filesystem, root path)`` on the executors.
     """
     spark = pending.sparkSession
     cols = ["key"] + (["url"] if "url" in pending.columns else [])
     work = pending.select(*cols).repartition(parallelism, F.col("key"))
     statuses = work.mapInPandas(
-        _fetch_partition(landing_uri, base_url, policy, fetch, sleep), STATUS_SCHEMA
+        _fetch_partition(landing_uri, base_url, policy, fetch, sleep, filesystem), STATUS_SCHEMA
     ).collect()
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
