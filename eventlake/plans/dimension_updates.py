@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake import schemas
 from eventlake.operators import checks, dimension
 from eventlake.sources import tables
 
@@ -27,6 +28,20 @@ def dimension_insert_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimension.dim_insert_missing(tables.event_kinds(spark, tables_dir), updates)
 
 
+def apply_dimension_updates(spark: SparkSession, dim_path: str, updates: DataFrame) -> int:
+    """Add the new keys of ``updates`` to the dimension stored at ``dim_path``; returns its rows.
+
+    Existing rows win, so applying the same proposals again changes nothing.
+    The merged table is cut from its lineage with ``checkpoint()`` before it
+    overwrites the files it was read from.  The dimension has one row per
+    event type, so it is written as a single file.
+    """
+    current = spark.read.schema(schemas.DIM).parquet(dim_path)
+    merged = dimension.dim_insert_missing(current, updates).checkpoint(eager=True)
+    merged.coalesce(1).write.mode("overwrite").parquet(dim_path)
+    return spark.read.schema(schemas.DIM).parquet(dim_path).count()
+
+
 def refused_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposals refused for a null key or a null category."""
     return dimension.refused_proposals(tables.event_kind_updates(spark, tables_dir))
