@@ -101,7 +101,9 @@ def classify(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
     Adds ``source_file``, ``raw_created_at``, ``file_date`` and ``reason``
     (null for accepted rows) next to the silver columns.  Jobs that write both
     the events and the quarantine persist this narrow projection and split it,
-    so the raw feed is scanned once.
+    so the raw feed is scanned once.  Without a persist in between, a filter on
+    ``reason`` is pushed below this projection and classifies again; for one
+    output alone ``accepted_events`` or ``refused_rows`` is the cheaper path.
     """
     event_time = parse_event_time("created_at")
     return raw.select(
