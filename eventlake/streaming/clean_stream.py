@@ -12,23 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.bots import BOT_SUFFIX
-from eventlake.operators.clean import accepted_from, classify, refused_from
+from eventlake.operators.clean import accepted_events, refused_rows
 
 
 def start_clean_stream(raw_stream: DataFrame, events_path: str, quarantine_path: str,
                        checkpoint_root: str, available_now: bool = True,
                        bot_suffix: str = BOT_SUFFIX) -> list[StreamingQuery]:
     """Start the events and quarantine queries; returns both handles."""
-    classified = classify(raw_stream, bot_suffix)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     events = (
-        accepted_from(classified).writeStream.format("parquet")
+        accepted_events(raw_stream, bot_suffix).writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/events")
         .partitionBy("date").outputMode("append").trigger(**trigger)
         .start(events_path)
     )
     refused = (
-        refused_from(classified).writeStream.format("parquet")
+        refused_rows(raw_stream).writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
         .partitionBy("file_date").outputMode("append").trigger(**trigger)
         .start(quarantine_path)
