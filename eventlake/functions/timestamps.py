@@ -51,3 +51,9 @@ def utc_hour(ts: Column | str) -> Column:
     """The instant truncated to the start of its UTC hour."""
     micros = F.unix_micros(_col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
+def utc_hour_of_day(ts: Column | str) -> Column:
+    """The UTC hour of day (0 to 23) of an instant."""
+    micros = F.unix_micros(_col(ts))
+    return F.pmod(F.floor(micros / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")

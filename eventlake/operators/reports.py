@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.calendar import dow_name, dow_order, is_weekend, part_of_week
 from eventlake.functions.display import delta_text, value_text
+from eventlake.functions.timestamps import utc_hour_of_day
 from eventlake.operators.dimension import enrich_event_type
 
 
@@ -108,6 +109,31 @@ def day_of_week_pivot(profile: DataFrame, categories: list[str] | None = None) -
     )
 
 
+def hour_of_day_profile(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Mean non-bot events per category, part of the week and UTC hour of day.
+
+    Counts are summed per (category, date, hour) first and averaged over the
+    dates on which that category has events in that hour, rounded half away
+    from zero, the same way the daily averages are formed.
+    """
+    per_type = (
+        non_bot(fact)
+        .groupBy("event_type", "date", utc_hour_of_day("hour_ts").alias("hour"))
+        .agg(F.sum("event_count").alias("events"))
+    )
+    hourly = (
+        enrich_event_type(per_type, dim)
+        .groupBy("category", "date", "hour")
+        .agg(F.sum("events").alias("events"))
+    )
+    return (
+        hourly.groupBy("category", part_of_week("date").alias("part_of_week"), "hour")
+        .agg(_rounded_mean("events").alias("avg_events"))
+        .select("category", "part_of_week", F.col("hour").cast("int"), "avg_events")
+        .orderBy("category", "part_of_week", "hour")
+    )
+
+
 def label_totals(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """All-time non-bot events per display label, largest first; equal labels merge."""
     per_type = non_bot(fact).groupBy("event_type").agg(F.sum("event_count").alias("events"))

@@ -54,6 +54,11 @@ def day_of_week_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.day_of_week_pivot(day_of_week_profile(spark, tables_dir))
 
 
+def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average non-bot events per category, part of the week and UTC hour of day."""
+    return reports.hour_of_day_profile(*_fact_dim(spark, tables_dir))
+
+
 def label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time non-bot served events per display label, largest first."""
     return reports.label_totals(*_fact_dim(spark, tables_dir))
@@ -106,3 +111,14 @@ PIVOT avgs ON category USING first(avg_events_per_day) GROUP BY part_of_week ORD
 
 DAY_OF_WEEK_PIVOT_SQL = f"""WITH {q.daily_totals('fact_event_counts')}, profile AS ({q.DOW_FROM_DAILY})
 PIVOT profile ON category USING first(avg_events) GROUP BY dow, dow_order ORDER BY dow_order"""
+
+HOUR_OF_DAY_PROFILE_SQL = f"""WITH {q.FACT},
+hourly AS (
+  SELECT k.category, f.date, CAST(hour(f.hour_ts) AS INTEGER) AS hour, sum(f.event_count) AS events
+  FROM fact f JOIN event_kinds k ON f.event_type = k.event_type
+  WHERE f.is_bot = false
+  GROUP BY ALL
+)
+SELECT category, CASE WHEN isodow(date) >= 6 THEN 'weekend' ELSE 'weekday' END AS part_of_week,
+       hour, CAST(round(avg(events)) AS BIGINT) AS avg_events
+FROM hourly GROUP BY ALL ORDER BY category, part_of_week, hour"""

@@ -59,6 +59,14 @@ def test_parse_event_time_ignores_session_zone(spark):
     assert [r[0] for r in during] == [dt.date(2025, 3, 5), dt.date(2025, 3, 5)]
     hour_2330 = int(dt.datetime(2025, 3, 5, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     assert during[0][1] == hour_2330
+    from eventlake.functions import utc_hour_of_day
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = [r[0] for r in df.select(utc_hour_of_day(parse_event_time("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hours == [23, 22]
 
 
 def test_bot_rule_is_literal(spark):
