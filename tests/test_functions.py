@@ -19,6 +19,7 @@ from eventlake.functions import (
     value_text,
 )
 
+# Event-time texts made up for the test, valid ones and deliberately malformed ones.
 TIMES = [
     ("2025-03-05T09:12:44Z", dt.datetime(2025, 3, 5, 9, 12, 44)),
     ("2025-03-05T09:12:44+05:30", dt.datetime(2025, 3, 5, 3, 42, 44)),
@@ -77,6 +78,7 @@ def test_bot_rule_is_literal(spark):
 
 
 def test_feed_keys(spark):
+    # Object names made up for the test, including stray and malformed ones.
     keys = [
         ("2025-03-07-5.json.gz", True, dt.date(2025, 3, 7), 5),
         ("2025-03-07-0.json.gz", True, dt.date(2025, 3, 7), 0),
