@@ -55,7 +55,8 @@ def run_pipeline(spark: SparkSession, landing_uri: str, lake_root: str, start, e
     configure(spark)
     lake = Lake(lake_root.rstrip("/"))
     manifest = landing.hour_manifest(spark, start, end, base_url=base_url)
-    pending = landing.pending_hours(manifest, list_landing(spark, landing_uri), start, end)
+    pending = landing.pending_hours(manifest, list_landing(spark, landing_uri, start, end),
+                                    start, end)
     fetched = 0
     if base_url is not None:
         status = fetch_hours(pending, landing_uri, parallelism=fetch_parallelism, **fetch_options)

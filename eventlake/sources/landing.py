@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.session import configure
-from eventlake.sources.lake import path_exists
+from eventlake.sources.feed_files import day_range
+from eventlake.sources.lake import glob_matches, path_exists
 
 
 def _qualified(spark: SparkSession, uri: str) -> str:
@@ -17,20 +18,30 @@ def _qualified(spark: SparkSession, uri: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
-def list_landing(spark: SparkSession, landing_uri: str) -> DataFrame:
+def list_landing(spark: SparkSession, landing_uri: str, start=None, end=None) -> DataFrame:
     """One row per object in the landing folder: ``object_key``, ``size_bytes``, ``last_modified``.
 
     Keys are paths relative to the landing folder, so an object in a subfolder
-    never looks like a top-level hourly file.  File contents are not read.  A
-    landing folder that does not exist yet lists as empty; every other listing
-    error is raised.
+    never looks like a top-level hourly file.  File contents are not read.  With
+    ``start`` and ``end`` only the top-level objects whose names start with a
+    date of the range are listed (one prefix glob per day), so checking a few
+    days does not list years of landed files.  A landing folder that does not
+    exist yet lists as empty; every other listing error is raised.
     """
     configure(spark)
     if not path_exists(spark, landing_uri):
         return spark.createDataFrame([], schemas.LANDING_OBJECT)
     root = _qualified(spark, landing_uri) + "/"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(landing_uri))
+    reader = spark.read.format("binaryFile")
+    if start is not None and end is not None:
+        base = landing_uri.rstrip("/")
+        patterns = [f"{base}/{d.isoformat()}*" for d in day_range(start, end)]
+        patterns = [p for p in patterns if glob_matches(spark, p)]
+        if not patterns:
+            return spark.createDataFrame([], schemas.LANDING_OBJECT)
+        files = reader.load(patterns)
+    else:
+        files = reader.option("recursiveFileLookup", "true").load(landing_uri)
     return files.select(
         F.when(F.col("path").startswith(root), F.expr(f"substring(path, {len(root) + 1})"))
         .otherwise(F.col("path")).alias("object_key"),

@@ -158,3 +158,16 @@ def test_listing_keys_are_relative_to_the_landing_folder(spark, workdir):
     pending = pending_hours(manifest, list_landing(spark, "file://" + landing), "2025-01-15",
                             "2025-01-15")
     assert {r["hour"] for r in pending.collect()} == set(range(24)) - {1}
+
+
+def test_listing_a_range_lists_only_its_days(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for name in ("2025-01-14-23.json.gz", "2025-01-15-0.json.gz", "2025-01-15-01.json.gz",
+                 "2025-01-16-5.json.gz", "2025-01-15-3.json.gz.part"):
+        with open(os.path.join(landing, name), "wb") as f:
+            f.write(b"x")
+    keys = sorted(r["object_key"] for r in
+                  list_landing(spark, "file://" + landing, "2025-01-15", "2025-01-15").collect())
+    assert keys == ["2025-01-15-0.json.gz", "2025-01-15-01.json.gz", "2025-01-15-3.json.gz.part"]
+    assert list_landing(spark, "file://" + landing, "2025-02-01", "2025-02-02").count() == 0
