@@ -17,6 +17,7 @@ also replaced in the served table.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -74,6 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("name")
     r.add_argument("--tables", required=True)
     r.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    r.add_argument("--start", help="first date, for jobs over a date range")
+    r.add_argument("--end", help="last date, for jobs over a date range")
     st = sub.add_parser("stream", help="clean and count landed files continuously")
     st.add_argument("--landing", required=True)
     st.add_argument("--lake", required=True)
@@ -110,7 +113,11 @@ def main(argv: list[str] | None = None) -> int:
         for query in queries:
             query.awaitTermination()
     else:
-        df = _report(args.name)(spark, args.tables)
+        fn = _report(args.name)
+        params = inspect.signature(fn).parameters
+        kwargs = {k: getattr(args, k) for k in ("start", "end")
+                  if getattr(args, k) is not None and k in params}
+        df = fn(spark, args.tables, **kwargs)
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:

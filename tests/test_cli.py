@@ -36,3 +36,11 @@ def test_stream_once_over_landed_files(spark, workdir):
     assert [r["event_count"] for r in gold] == [3]
     assert read_days(spark, os.path.join(lake, "served"), schemas.FACT).count() == 1
     assert read_days(spark, os.path.join(lake, "silver"), schemas.SILVER).count() == 3
+
+
+def test_report_with_a_range(spark, small_tables, workdir):
+    out = os.path.join(workdir, "rejects")
+    assert main(["report", "reject_counts", "--tables", small_tables, "--start", "2025-03-10",
+                 "--end", "2025-03-12", "--output", out]) == 0
+    days = {str(r["file_date"]) for r in spark.read.parquet(out).collect()}
+    assert days <= {"2025-03-10", "2025-03-11", "2025-03-12"}
