@@ -143,7 +143,8 @@ def refused_rows(raw: DataFrame) -> DataFrame:
     event_time = parse_event_time("created_at")
     reason = refusal_reason(event_time)
     parsed = F.col("corrupt_record").isNull()
-    return raw.where(reason.isNotNull()).select(
+    refused = ~F.coalesce(is_accepted(event_time), F.lit(False))
+    return raw.where(refused).select(
         "source_file",
         F.when(parsed, F.col("id")).alias("id"),
         F.when(parsed, F.col("created_at")).alias("created_at"),

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import reports
-from eventlake.operators.clean import accepted_events
+from eventlake.functions.feed_keys import file_date
+from eventlake.functions.timestamps import parse_event_time
+from eventlake.operators.clean import accepted_events, is_accepted
 from eventlake.operators.hourly import hourly_counts
 from eventlake.sources import tables
 from eventlake.plans import sql_fragments as q
@@ -61,8 +63,15 @@ def feed_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First and last date of the cleaned feed, distinct days and weekend days."""
-    return reports.coverage_summary(accepted_events(tables.archive_events(spark, tables_dir)))
+    """First and last date of the cleaned feed, distinct days and weekend days.
+
+    An accepted row's UTC date is its file's date by the acceptance rule, so the
+    dates come from the file names and the event time is parsed only once, in
+    the acceptance test.
+    """
+    raw = tables.archive_events(spark, tables_dir)
+    accepted = raw.where(is_accepted(parse_event_time("created_at")))
+    return reports.coverage_summary(accepted.select(file_date("source_file").alias("date")))
 
 
 # Reference SQL (DuckDB) for the feed reports.
