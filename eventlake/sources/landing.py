@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.session import configure
-from eventlake.sources.feed_files import day_range
+from eventlake.sources.feed_files import range_glob
 from eventlake.sources.lake import glob_matches, path_exists
 
 
@@ -24,8 +24,7 @@ def list_landing(spark: SparkSession, landing_uri: str, start=None, end=None) ->
     Keys are paths relative to the landing folder, so an object in a subfolder
     never looks like a top-level hourly file.  File contents are not read.  With
     ``start`` and ``end`` only the top-level objects whose names start with a
-    date of the range are listed (one prefix glob per day), so checking a few
-    days does not list years of landed files.  A landing folder that does not
+    date of the range are returned, from one glob over the range.  A landing folder that does not
     exist yet lists as empty; every other listing error is raised.
     """
     configure(spark)
@@ -34,12 +33,10 @@ def list_landing(spark: SparkSession, landing_uri: str, start=None, end=None) ->
     root = _qualified(spark, landing_uri) + "/"
     reader = spark.read.format("binaryFile")
     if start is not None and end is not None:
-        base = landing_uri.rstrip("/")
-        patterns = [f"{base}/{d.isoformat()}*" for d in day_range(start, end)]
-        patterns = [p for p in patterns if glob_matches(spark, p)]
-        if not patterns:
+        pattern = range_glob(landing_uri, start, end, suffix="*")
+        if not glob_matches(spark, pattern):
             return spark.createDataFrame([], schemas.LANDING_OBJECT)
-        files = reader.load(patterns)
+        files = reader.load(pattern)
     else:
         files = reader.option("recursiveFileLookup", "true").load(landing_uri)
     return files.select(
