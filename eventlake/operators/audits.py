@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.bots import BOT_SUFFIX, is_bot
 from eventlake.functions.feed_keys import file_date, file_hour, parse_feed_key
-from eventlake.functions.timestamps import MICROS_PER_DAY, MICROS_PER_HOUR, parse_event_time, utc_date
-from eventlake.operators.clean import is_accepted
+from eventlake.functions.timestamps import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    parse_event_time,
+    utc_date,
+)
+from eventlake.operators.clean import accepted_events, is_accepted
 from eventlake.operators.dimension import unknown_types
 from eventlake.operators.hourly import hourly_counts, publishable
 
@@ -157,6 +162,4 @@ def fact_gold_reconcile(fact: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def rebuilt_counts(raw: DataFrame) -> DataFrame:
     """Publishable hourly counts of every accepted raw row."""
-    from eventlake.operators.clean import accepted_events
-
     return publishable(hourly_counts(accepted_events(raw)))
