@@ -171,3 +171,13 @@ def test_listing_a_range_lists_only_its_days(spark, workdir):
                   list_landing(spark, "file://" + landing, "2025-01-15", "2025-01-15").collect())
     assert keys == ["2025-01-15-0.json.gz", "2025-01-15-01.json.gz", "2025-01-15-3.json.gz.part"]
     assert list_landing(spark, "file://" + landing, "2025-02-01", "2025-02-02").count() == 0
+
+
+def test_long_range_reads_with_one_glob(spark, workdir):
+    from eventlake.sources.feed_files import range_glob
+
+    feed = _feed_folder(workdir)
+    pattern = range_glob("file://" + feed, "2024-06-01", "2025-12-31")
+    assert pattern.count("{") == 1 and pattern.count(",") == 578
+    assert read_feed(spark, "file://" + feed, "2024-06-01", "2025-12-31").count() == 4
+    assert list_landing(spark, "file://" + feed, "2024-06-01", "2025-12-31").count() == 2
