@@ -11,4 +11,6 @@ happen at the edges (``eventlake.sources``), composite jobs live in
 ``eventlake.plans`` and the continuous variants in ``eventlake.streaming``.
 """
 
-__all__ = ["schemas", "session"]
+__version__ = "0.1.0"
+
+__all__ = ["schemas", "session", "__version__"]
