@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake import schemas
+from eventlake.functions.feed_keys import file_date
+from eventlake.operators.clean import in_file_days
 from eventlake.session import configure
 
 
@@ -103,3 +106,24 @@ def empty_days(spark: SparkSession, path: str, schema: T.StructType, days: list[
                       f"SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def archive_raw(raw: DataFrame, path: str, start: dt.date | str, end: dt.date | str) -> int:
+    """Store the raw rows of the files dated ``start`` to ``end`` as Parquet, by file date.
+
+    Landed gzip JSON is parsed once; later runs read the archive, where a date
+    range prunes whole ``file_date`` partitions.  Reruns replace the range's
+    partitions.  Returns the rows written.
+    """
+    rows = in_file_days(raw, start, end).withColumn("file_date", file_date("source_file"))
+    if dt.date.fromisoformat(str(start)) != dt.date.fromisoformat(str(end)):
+        rows = rows.hint("rebalance", "file_date")
+    return write_days(rows, path, "file_date")
+
+
+def read_archive(spark: SparkSession, path: str, start: dt.date | str | None = None,
+                 end: dt.date | str | None = None) -> DataFrame:
+    """Raw rows (``schemas.RAW``) from an archive written by ``archive_raw``."""
+    archived = T.StructType([*schemas.RAW.fields, T.StructField("file_date", T.DateType())])
+    rows = read_days(spark, path, archived, start, end, partition_col="file_date")
+    return rows.select(*[f.name for f in schemas.RAW.fields])

@@ -181,3 +181,23 @@ def test_long_range_reads_with_one_glob(spark, workdir):
     assert pattern.count("{") == 1 and pattern.count(",") == 578
     assert read_feed(spark, "file://" + feed, "2024-06-01", "2025-12-31").count() == 4
     assert list_landing(spark, "file://" + feed, "2024-06-01", "2025-12-31").count() == 2
+
+
+def test_archive_round_trip_and_pruning(spark, small_tables, workdir):
+    from collections import Counter
+
+    from eventlake.sources import tables
+    from eventlake.sources.lake import archive_raw, read_archive
+
+    raw = tables.archive_events(spark, small_tables)
+    path = os.path.join(workdir, "archive")
+    n = archive_raw(raw, path, "2025-03-03", "2025-03-31")
+    assert n == raw.count()
+    back = read_archive(spark, path)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, raw.collect()))
+    week = read_archive(spark, path, "2025-03-10", "2025-03-16")
+    want = raw.where(raw.source_file.substr(1, 10).between("2025-03-10", "2025-03-16"))
+    assert Counter(map(tuple, week.collect())) == Counter(map(tuple, want.collect()))
+    from test_plans import plan
+
+    assert "2025-03-10" in [l for l in plan(week).splitlines() if l.startswith("PartitionFilters")][0]
