@@ -115,3 +115,15 @@ def test_cluster_settings_scale_with_cores():
     assert s["spark.sql.shuffle.partitions"] == "12000"
     assert s["spark.sql.files.maxPartitionBytes"] == "128m"
     assert s["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_object_store_settings():
+    from eventlake.session import s3a_settings
+
+    # Endpoint and keys made up for the test.
+    s = s3a_settings("https://objects.example:9000", "key-id", "key-secret")
+    assert s["spark.hadoop.fs.s3a.endpoint"] == "https://objects.example:9000"
+    assert s["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
+    assert s["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    plain = s3a_settings("http://objects.example:9000", "key-id", "key-secret", tls=False)
+    assert plain["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
