@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import let, store
+from eventlake.llm.common import join_checked, let, store
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -56,7 +56,7 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id`` and the counts that the rules use, over the whole text."""
+    """Per row: ``doc_id``, a hash of id and text, and the counts that the rules use, over the whole text."""
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " ", -1), "")
     has_word = lambda line: F.length(F.translate(line, BLANKS, "")) > 0
@@ -74,12 +74,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     return docs.select(
         "doc_id",
+        F.xxhash64("doc_id", "text").alias("document"),
         let(words, word_counts).alias("w"),
         let(F.filter(F.split(text, "\n", -1), has_word), line_counts).alias("l"),
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
     ).select(
-        "doc_id", F.col("w.n").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "doc_id", "document", F.col("w.n").cast("long").alias("n_words"), "word_chars", "n_symbols",
         F.col("l.dup").cast("long").alias("n_dup_lines"), F.col("w.repeated").cast("long").alias("n_repeat_words"),
         F.col("l.n").alias("n_lines"), F.col("w.distinct").alias("n_distinct_words"),
         F.col("w.function").alias("n_function_words"),
@@ -99,7 +100,7 @@ def rule_votes() -> dict[str, Column]:
         "word_length": _vote(~per_word("word_chars").between(2.5, 12), per_word("word_chars").between(3, 10)),
         "symbols": _vote(per_word("n_symbols") > 0.15, per_word("n_symbols") < 0.03),
         "symbol_chars": _vote(F.col("n_symbols") > 0.03 * F.col("word_chars"), F.col("n_symbols") < 0.01 * F.col("word_chars")),
-        "dup_lines": _vote(F.col("n_dup_lines") > 0.3 * F.col("n_lines"), F.col("n_dup_lines") < 0.1 * F.col("n_lines")),
+        "dup_lines": _vote(F.col("n_dup_lines") > 0.5 * F.col("n_lines"), F.col("n_dup_lines") < 0.1 * F.col("n_lines")),
         "repetition": _vote(per_word("n_repeat_words") > 0.3, per_word("n_repeat_words") < 0.15),
         "vocabulary": F.when(F.col("n_words") < 30, 0).otherwise(
             _vote(per_word("n_distinct_words") < 0.1, per_word("n_distinct_words") > 0.25)),
@@ -166,3 +167,11 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     return (measures.withColumn("base_failed", failed)
             .withColumn("p_good", 1 / (1 + F.exp(-odds)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold)))
+
+
+def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps."""
+    judged = judge_quality(docs, threshold)
+    good = store(judged.where("kept").select("document").distinct(), "quality-kept")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
+    return join_checked(rows, good, "document", "left_semi").select("row.*")
