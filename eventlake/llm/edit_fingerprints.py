@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.common import code_points, mix64
-from eventlake.llm.links import connected, verified_links
+from eventlake.llm.links import similar_groups
 
 #: Most digits of a fingerprint; a text longer than a few characters has at least half as many.
 DIGITS = 256
@@ -191,4 +191,4 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             yield batch.filter(pa.array(near, pa.bool_()))
 
     keys = prints.mapInArrow(bucket, "id string, keys array<string>").select("id", F.explode("keys").alias("key"))
-    return connected(verified_links(keys, lambda pairs: pairs.mapInArrow(close, "a string, b string")))
+    return similar_groups(keys, lambda pairs: pairs.mapInArrow(close, "a string, b string"))

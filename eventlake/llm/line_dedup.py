@@ -1,6 +1,6 @@
 """Keep one line of every group of near-identical lines across all documents.
 
-Lines are sets of five-character shingles.  MinHash signatures in high-recall
+Lines are sets of seven-character shingles.  MinHash signatures in high-recall
 bands propose pairs, their exact Jaccard similarity decides, and union-find
 gathers the links into groups.  The first line of a group stays, by document id,
 line number and text; all others are cut from their documents.
@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.common import byte_slices, code_points, join_checked, let, store
-from eventlake.llm.links import connected, verified_links
+from eventlake.llm.links import similar_groups
 from eventlake.llm.near_dedup import band_keys
 
-SHINGLE = 5
+SHINGLE = 7
 SIMILARITY = 0.8
-BANDS, ROWS = 6, 3
+BANDS, ROWS = 8, 4
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * ROWS, 2), np.uint32) | np.uint32(1)
 
 
 def shingles(line: str) -> set[str]:
-    """Five characters from every place of a line; fewer at its end."""
+    """Seven characters from every place of a line; fewer at its end."""
     return {line[i:i + SHINGLE] for i in range(len(line))}
 
 
@@ -78,33 +78,37 @@ def _signed(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Per document (``doc``) that loses lines: ``dropped``, the numbers of these lines from 0."""
     signed = store(_signed(docs), "lines-signed")
-    keys = (signed.groupBy("id").agg(F.first("keys").alias("keys"))
-            .select("id", F.explode(F.array_distinct("keys")).alias("key")))
+    distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "lines-distinct")
+    keys = distinct.select("id", F.explode("keys").alias("key"))
+    texts = None
 
     def similar(pairs: DataFrame) -> DataFrame:
-        wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-wanted")
-        lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("text")).where("text != ''")
-        texts = join_checked(lines.select(F.xxhash64("text").alias("id"), "text"), wanted, "id", "left_semi")
-        texts = store(texts.groupBy("id").agg(F.first("text").alias("text")), "lines-texts")
+        nonlocal texts
+        texts = texts or candidates(pairs)
         sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                close = []
-                for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                    a, b = shingles(x), shingles(y)
-                    both = len(a & b)
-                    close.append(both >= threshold * (len(a) + len(b) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
-
         return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
-    groups = connected(verified_links(keys, similar))
+    def candidates(pairs: DataFrame) -> DataFrame:
+        wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-wanted")
+        lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("text")).where("text != ''")
+        found = join_checked(lines.select(F.xxhash64("text").alias("id"), "text"), wanted, "id", "left_semi")
+        return store(found.groupBy("id").agg(F.first("text").alias("text")), "lines-texts")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+                a, b = shingles(x), shingles(y)
+                both = len(a & b)
+                close.append(both >= threshold * (len(a) + len(b) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    groups = similar_groups(keys, similar)
     places = (signed.select("doc_id", "doc", "line", "id").join(groups, "id", "left")
               .select(F.coalesce("root", "id").alias("root"), F.struct("doc_id", "line", "doc").alias("place")))
     first = places.groupBy("root").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return store(places.join(first, "root").where("place != kept").groupBy("place.doc")
+    return store(join_checked(places, store(first, "lines-kept"), "root", "inner", 64).where("place != kept").groupBy("place.doc")
                  .agg(F.array_distinct(F.collect_list("place.line")).alias("dropped")), "lines-dropped")
 
 

@@ -1,4 +1,4 @@
-"""Groups of similar items: links within shared buckets, and the connected groups that links form."""
+"""Groups of similar items: comparisons within shared buckets, and the connected groups that links form."""
 
 from __future__ import annotations
 
@@ -7,43 +7,46 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import store
+from eventlake.llm.common import join_checked, store
 
 
-def verified_links(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links (``a``, ``b``) between items that share a bucket and pass ``verify``.
+def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id`` and ``root`` (smallest id of its group) of items linked to others, but for the roots.
 
     ``keys`` has distinct ``id`` and ``key``.  Instead of comparing all pairs of a
-    bucket, its members are compared with pivots.  Those similar to a pivot are
-    linked to it and done, as are the pivots; the rest meet new pivots, twice as
-    many each time, until nobody is left.  A bucket of copies takes one comparison
-    per member whatever its size.  Pivots are drawn anew for each bucket, so items
-    that share many buckets meet under many pivots.
+    bucket, its members are compared with a pivot drawn from them.  Members that
+    end in a pivot's group, through whichever bucket, are done; the rest meet new
+    pivots, twice as many each time, until nobody is left.  A bucket of copies
+    takes about one comparison per member whatever its size.
 
-    ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar.
+    ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar;
+    the items of later calls are among those of the first.
     """
-    links = None
-    members = keys
-    pivots = 1
+    # Long ids are scrambled by their bucket, so that their minimum is a draw and needs no second column.
+    short = dict(keys.dtypes)["id"] == "bigint"
+    scrambled = F.col("id").bitwiseXOR(F.xxhash64("key")) if short else F.col("id")
+    draw = F.min(scrambled) if short else F.min_by("id", F.xxhash64("key", "id"))
+    pivot = F.col("pivot").bitwiseXOR(F.xxhash64("key")) if short else F.col("pivot")
+    members, groups, pivots = keys, None, 1
     while True:
-        slot = F.pmod(F.xxhash64("id", "key"), F.lit(pivots))
-        chosen = members.groupBy("key", slot.alias("slot")).agg(
-            F.min_by("id", F.xxhash64("key", "id")).alias("pivot"), F.count(F.lit(1)).alias("n"))
+        chosen = members.groupBy("key", F.pmod(F.xxhash64("id", "key"), F.lit(pivots)).alias("slot")).agg(
+            draw.alias("pivot"), F.count(F.lit(1)).alias("n"))
         if pivots == 1:
             chosen = chosen.where("n > 1")
-        met = store(members.join(chosen.select("key", "pivot"), "key").select("key", "id", "pivot"), "links-met")
+        chosen = store(chosen.select("key", pivot.alias("pivot")), "links-pivots")
+        met = store(join_checked(members, chosen, "key", "inner", 32).select("key", "id", "pivot"), "links-met")
         pairs = store(met.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
                       .distinct(), "links-pairs")
-        if pairs.isEmpty():
-            return links if links is not None else pairs
-        found = store(verify(pairs), "links-found")
-        links = found if links is None else links.unionByName(found)
-        checked = met.join(found.withColumn("ok", F.lit(True)), (F.least("id", "pivot") == F.col("a"))
-                           & (F.greatest("id", "pivot") == F.col("b")), "left")
-        # Neither a pivot itself nor linked to one.
-        members = store(checked.groupBy("key", "id").agg(
-            F.max(F.coalesce("ok", F.lit(False)) | (F.col("id") == F.col("pivot"))).alias("done"))
-            .where("not done").select("id", "key"), "links-left")
+        if groups is not None and pairs.isEmpty():
+            return groups
+        links = verify(pairs)
+        groups = connected(links if groups is None else links.unionByName(groups.toDF("a", "b")))
+        member = groups.toDF("id", "member_root")
+        of_pivot = groups.toDF("pivot", "pivot_root")
+        checked = join_checked(join_checked(met, member, "id", "left", 64), of_pivot, "pivot", "left", 64)
+        together = F.coalesce("member_root", "id") == F.coalesce("pivot_root", "pivot")
+        members = store(checked.groupBy("key", "id").agg(F.max(together).alias("done"))
+                        .where("not done").select("id", "key"), "links-left")
         pivots *= 2
 
 

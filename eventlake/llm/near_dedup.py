@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.common import byte_slices, join_checked, mix64, store
-from eventlake.llm.links import connected, verified_links
+from eventlake.llm.links import similar_groups
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -149,29 +149,36 @@ def _signed(docs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, text hash ``id``, its group's ``root`` hash, lowest ``class_id`` and size."""
     signed = store(_signed(docs), "near-signed")
-    texts = signed.groupBy("id").agg(F.first("keys").alias("keys"))
-    keys = texts.select("id", F.explode("keys").alias("key"))
+    distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "near-distinct")
+    keys = distinct.select("id", F.explode("keys").alias("key"))
+    texts = None
 
     def similar(pairs: DataFrame) -> DataFrame:
+        nonlocal texts
+        texts = texts or candidates(pairs)
+        sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+        return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary")
+
+    def candidates(pairs: DataFrame) -> DataFrame:
         wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-wanted")
         found = join_checked(docs.select(text_hash().alias("id"), "text"), wanted, "id", "left_semi", 64)
-        found = store(found.groupBy("id").agg(F.first("text").alias("text")), "near-texts")
-        sides = (pairs.join(found.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(found.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                close = [probability_jaccard(a, b) >= threshold
-                         for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())]
-                yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+        return store(found.groupBy("id").agg(F.first("text").alias("text")), "near-texts")
 
-        return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary")
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = [probability_jaccard(a, b) >= threshold
+                     for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    groups = connected(verified_links(keys, similar))
+    groups = similar_groups(keys, similar)
     members = store(signed.select("doc_id", "id").join(groups, "id", "left")
                     .select("doc_id", "id", F.coalesce("root", "id").alias("root")), "near-members")
-    first = members.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return members.join(first, "root").select("doc_id", "id", "root", "class_id", "class_size")
+    first = store(members.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1"), "near-classes")
+    return join_checked(members, first, "root", "left", 64).select(
+        "doc_id", "id", "root", F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("class_id"),
+        F.coalesce("n", F.lit(1)).alias("class_size"))
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

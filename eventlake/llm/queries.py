@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import line_dedup, mixing, near_dedup, packing, pii, quality, token_counts
+from eventlake.llm import languages, line_dedup, mixing, near_dedup, packing, pii, quality, token_counts
 from eventlake.llm.common import read_table, store
 
 
@@ -64,3 +64,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str, seed: int = 1) -> Data
     plan = mixing.mixing_plan(sized, mixing.ranked_weights(sized))
     return mixing.with_copies(sized, plan).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page; the text model learns from the documents' language labels."""
+    model = languages.train(read_table(spark, tables_dir, "documents"))
+    return languages.identify(read_table(spark, tables_dir, "pages"), model)
