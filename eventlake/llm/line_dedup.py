@@ -65,7 +65,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for part in byte_slices(batch.column("text"), 1 << 20):
+            for part in byte_slices(batch.column("text"), 1 << 17):
                 keys = band_keys(signatures(part), BANDS)
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
                 here = batch.slice(start, len(part))

@@ -14,26 +14,21 @@ def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     """``id`` and ``root`` (smallest id of its group) of items linked to others, but for the roots.
 
     ``keys`` has distinct ``id`` and ``key``.  Instead of comparing all pairs of a
-    bucket, its members are compared with a pivot drawn from them.  Members that
-    end in a pivot's group, through whichever bucket, are done; the rest meet new
-    pivots, twice as many each time, until nobody is left.  A bucket of copies
-    takes about one comparison per member whatever its size.
+    bucket, its members are compared with the smallest, which copies that share
+    many buckets meet only once.  Members that end in a pivot's group, through
+    whichever bucket, are done; the rest meet pivots drawn anew from each bucket,
+    twice as many each time, until nobody is left.
 
     ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar;
     the items of later calls are among those of the first.
     """
-    # Long ids are scrambled by their bucket, so that their minimum is a draw and needs no second column.
-    short = dict(keys.dtypes)["id"] == "bigint"
-    scrambled = F.col("id").bitwiseXOR(F.xxhash64("key")) if short else F.col("id")
-    draw = F.min(scrambled) if short else F.min_by("id", F.xxhash64("key", "id"))
-    pivot = F.col("pivot").bitwiseXOR(F.xxhash64("key")) if short else F.col("pivot")
     members, groups, pivots = keys, None, 1
     while True:
         chosen = members.groupBy("key", F.pmod(F.xxhash64("id", "key"), F.lit(pivots)).alias("slot")).agg(
-            draw.alias("pivot"), F.count(F.lit(1)).alias("n"))
+            F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n"))
         if pivots == 1:
             chosen = chosen.where("n > 1")
-        chosen = store(chosen.select("key", pivot.alias("pivot")), "links-pivots")
+        chosen = store(chosen.select("key", "pivot"), "links-pivots")
         met = store(join_checked(members, chosen, "key", "inner", 32).select("key", "id", "pivot"), "links-met")
         pairs = store(met.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
                       .distinct(), "links-pairs")
