@@ -84,7 +84,6 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--publish", action="store_true", help="replace touched days in served")
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
     st.add_argument("--max-files-per-trigger", type=int, default=24)
-    st.add_argument("--watermark", help="drop hour state older than this delay, e.g. '2 days'")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
 
@@ -105,11 +104,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream":
         lake = Lake(args.lake.rstrip("/"))
         source = lambda: feed_file_stream(spark, args.landing, args.max_files_per_trigger)
-        queries = start_clean_stream(source(), lake.silver, lake.quarantine,
+        # A streaming sink's log hides files that others write beside it, so streams have their own layers.
+        own = Lake(f"{lake.root}/stream")
+        queries = start_clean_stream(source(), own.silver, own.quarantine,
                                      f"{args.checkpoints}/clean", available_now=args.once)
-        queries.append(start_hourly_stream(source(), lake.gold, f"{args.checkpoints}/hourly",
+        queries.append(start_hourly_stream(source(), own.gold, f"{args.checkpoints}/hourly",
                                            served_path=lake.served if args.publish else None,
-                                           available_now=args.once, watermark=args.watermark))
+                                           available_now=args.once))
         for query in queries:
             query.awaitTermination()
     else:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FEED_KEY_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1\d|2[0-3])\.json\.gz$"
+FEED_KEY_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1\d|2[0-3])\.json\.gz\z"
 _LEADING_HOUR = r"^\d{4}-\d{2}-\d{2}-(\d+)"
 
 

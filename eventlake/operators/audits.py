@@ -58,28 +58,22 @@ def late_event_matrix(raw: DataFrame) -> DataFrame:
 def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     """Ids that occur on two or more parsed rows.
 
-    ``identical`` compares every column but ``source_file`` exactly: the rows of
-    an id are identical when the smallest and largest row of the group are
-    equal.  The first pass counts ids on the id column alone; only rows of
-    repeated ids are read again in full, and their ``min``/``max`` aggregate
-    partially, so even a very frequent id never gathers its rows in one place.
+    ``identical`` says whether all rows of an id agree in every column but
+    ``source_file``.  One scan reduces each row's content to a digest; the smallest
+    and largest digest of an id aggregate partially, so even a very frequent id
+    never gathers its rows in one place.
     """
-    parsed = _parsed(raw).where(F.col("id").isNotNull())
-    repeated = (
-        parsed.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    )
-    content = [c for c in raw.columns if c != "source_file"]
-    whole = F.struct(*[F.col(c) for c in content])
+    content = F.to_json(F.struct(*[c for c in raw.columns if c != "source_file"]), {"ignoreNullFields": "false"})
     return (
-        parsed.join(repeated, "id", "left_semi")
+        _parsed(raw).where(F.col("id").isNotNull())
+        .select("id", "source_file", F.unhex(F.sha2(content, 256)).alias("digest"))
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("source_file").alias("n_files"),
-            F.min(whole).alias("_lo"),
-            F.max(whole).alias("_hi"),
+            (F.min("digest") == F.max("digest")).alias("identical"),
         )
-        .select("id", "n_rows", "n_files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .where("n_rows > 1")
     )
 
 

@@ -8,7 +8,8 @@ Layers live under one lake root::
     <root>/served      the served fact table, partitioned by date
     <root>/withheld    hourly rows a load could not publish (null event type), by date
 
-Every write replaces only the date partitions it writes, so rerunning a range
+Silver and quarantine replace the date partitions of the range; gold, served and
+withheld are published whole, in one step each.  So rerunning a range
 (or restarting after a failure at any step) leaves the same tables, and a
 range run equals the union of its single-day runs: a raw row is accepted only
 when its event date is its file's date, so the days never overlap.
@@ -26,7 +27,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
@@ -45,7 +46,7 @@ from eventlake.plans.settings import FEED_END, FEED_START
 from eventlake.session import configure, new_run_dir
 from eventlake.sources import tables
 from eventlake.sources.feed_files import day_range
-from eventlake.sources.lake import empty_days, path_exists, read_days, write_days
+from eventlake.sources.lake import empty_days, outside, publish, read_days, stored_at, write_days
 from eventlake.plans import sql_fragments as q
 
 log = logging.getLogger(__name__)
@@ -131,15 +132,18 @@ def clean_job(raw: DataFrame, lake: Lake, start, end, bot_suffix: str = BOT_SUFF
             if missing:
                 raise MissingDaysError(f"no accepted feed rows for {missing}")
         refused = refused_from(classified)
-        if len(day_range(start, end)) > 1:
-            # A backfill's input tasks each hold many days; without regrouping
-            # every task would write a file into every day.  The rebalance hint
-            # groups rows by day while adaptive execution splits large days
-            # and merges small ones, so files stay near the advisory size.
-            accepted = accepted.hint("rebalance", "date")
-            refused = refused.hint("rebalance", "file_date")
+        # A backfill's input tasks each hold many days; without regrouping every
+        # task would write a file into every day.  The rebalance hint groups rows
+        # by day while adaptive execution splits large days and merges small ones.
+        accepted = accepted.hint("rebalance", "date")
+        refused = refused.hint("rebalance", "file_date")
+        before = read_days(spark, lake.quarantine, refused.schema, start, end, "file_date")
+        held = {r["file_date"] for r in before.select("file_date").distinct().collect()}
+        stale = held - {r["file_date"] for r in refused.select("file_date").distinct().collect()}
         n_accepted = write_days(accepted, lake.silver, "date")
         n_rejected = write_days(refused, lake.quarantine, "file_date")
+        # Days whose files were corrected may have no refused row any more.
+        empty_days(spark, lake.quarantine, refused.schema, sorted(stale), "file_date")
     finally:
         classified.unpersist()
     report = CleanReport(raw=n_accepted + n_rejected, accepted=n_accepted, rejected=n_rejected)
@@ -147,31 +151,38 @@ def clean_job(raw: DataFrame, lake: Lake, start, end, bot_suffix: str = BOT_SUFF
     return report
 
 
-def aggregate_job(events: DataFrame, lake: Lake) -> int:
-    """Roll cleaned events up into hourly counts and write them to gold; returns rows written.
+def _replace(new: DataFrame, path: str, schema, start, end) -> int:
+    """Publish a small table with the days of the range replaced by ``new``; returns the new rows."""
+    kept = outside(read_days(new.sparkSession, path, schema), start, end)
+    names = [f.name for f in schema.fields]
+    written = Observation()
+    publish(kept.select(names).unionByName(new.select(names).observe(written, F.count(F.lit(1)).alias("rows"))), path)
+    return int(written.get.get("rows", 0))
 
-    Gold is small (at most hours x types x 2 rows a day), so it is shuffled by
-    date to write one file per day.
+
+def aggregate_job(events: DataFrame, lake: Lake, start, end) -> int:
+    """Roll the events of ``start`` to ``end`` up into hourly counts; returns the rows written.
+
+    They replace all gold rows of these days in one step, also of days that have
+    no events any more.  Gold is small: at most hours x types x 2 rows a day.
     """
-    counts = hourly_counts(events).repartition("date")
-    n = write_days(counts, lake.gold, "date")
+    n = _replace(hourly_counts(events), lake.gold, schemas.GOLD, start, end)
     log.info("gold rows written: %d", n)
     return n
 
 
 def aggregate_days(spark: SparkSession, lake: Lake, start, end) -> int:
     """The aggregate job over the silver days ``start`` to ``end`` (partition-pruned read)."""
-    return aggregate_job(read_days(spark, lake.silver, schemas.SILVER, start, end), lake)
+    return aggregate_job(read_days(spark, lake.silver, schemas.SILVER, start, end), lake, start, end)
 
 
 def import_served_snapshot(snapshot: DataFrame, lake: Lake) -> int:
     """Create the served table from a snapshot of it (e.g. an export of the serving
     database), keeping repeated rows.  Does nothing when the table already exists."""
     spark = snapshot.sparkSession
-    if path_exists(spark, lake.served):
+    if stored_at(spark, lake.served):
         return 0
-    return write_days(snapshot.select(*[f.name for f in schemas.FACT.fields]).repartition("date"),
-                      lake.served, "date")
+    return publish(snapshot.select(*[f.name for f in schemas.FACT.fields]), lake.served)
 
 
 def _in_range(counts: DataFrame, start, end) -> DataFrame:
@@ -210,15 +221,12 @@ def check_new_rows(counts: DataFrame, start, end) -> LoadReport:
 
 
 def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
-    """Replace the served rows of ``start`` to ``end`` with ``counts``.
-
-    The checks run first and a failed check changes nothing.  Every day of the
-    range has new rows (a day without accepted feed rows fails the job), so the
-    dynamic partition overwrite replaces every day of the range: old rows of the
-    range are deleted and the new ones inserted by one write job, whose commit
-    swaps each day's partition as a unit.  A day whose new rows were all
-    withheld is then emptied, so no old row of the range survives.  The new
-    counts are small (one row per hour, type and bot flag) and are persisted, so
+    """Replace the served rows of ``start`` to ``end`` with ``counts``, all in one step.
+
+    The checks run first and a failed check changes nothing.  Then the whole table
+    is written as a new version without the range's old rows and with the new ones:
+    readers see either all old rows or all new ones, and a stop changes nothing.
+    Withheld rows are replaced likewise.  The new counts are small (one row per hour, type and bot flag) and are persisted, so
     the checks and the writes share one computation of them.
     """
     spark = counts.sparkSession
@@ -229,12 +237,10 @@ def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     counts = _in_range(cached, start, end)
     try:
         report = check_new_rows(counts, start, end)
-        if report.withheld:
-            write_days(withheld(counts).repartition("date"), lake.withheld, "date")
+        if report.withheld or stored_at(spark, lake.withheld):
+            _replace(withheld(counts), lake.withheld, schemas.FACT, start, end)
         report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
-        report.inserted = write_days(publishable(counts).repartition("date"), lake.served, "date")
-        if path_exists(spark, lake.served):
-            empty_days(spark, lake.served, schemas.FACT, report.emptied_days)
+        report.inserted = _replace(publishable(counts), lake.served, schemas.FACT, start, end)
     finally:
         cached.unpersist()
     log.info("load %s..%s: %s", start, end, report)
@@ -250,8 +256,11 @@ def append_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     cached = counts.persist(StorageLevel.MEMORY_AND_DISK)
     counts = _in_range(cached, start, end)
     try:
-        n_withheld = write_days(withheld(counts).repartition("date"), lake.withheld, "date")
-        n = write_days(publishable(counts).repartition("date"), lake.served, "date", mode="append")
+        spark = counts.sparkSession
+        n_withheld = _replace(withheld(counts), lake.withheld, schemas.FACT, start, end)
+        new = publishable(counts).select(*[f.name for f in schemas.FACT.fields])
+        n = new.count()
+        publish(read_days(spark, lake.served, schemas.FACT).unionByName(new), lake.served)
     finally:
         cached.unpersist()
     log.info("append %s..%s: %d rows appended, %d withheld", start, end, n, n_withheld)
@@ -283,7 +292,7 @@ def run_batch(spark: SparkSession, raw: DataFrame, landing_objects: DataFrame, s
     pending = [r["key"] for r in landing.pending_hours(manifest, landing_objects, start, end)
                .orderBy("key").collect()]
     if pending:
-        log.warning("%d hourly files not landed yet: %s", len(pending), pending[:24])
+        log.warning("%d hourly files not landed yet: %s", len(pending), pending)
     clean = clean_job(raw, lake, start, end, require_every_day=True)
     gold_rows = aggregate_days(spark, lake, start, end)
     import_served_snapshot(snapshot, lake)
@@ -308,7 +317,7 @@ def hourly_counts_days(spark: SparkSession, tables_dir: str, start=FEED_START,
     """Daily aggregate job over a range of feed files; returns the stored hourly counts."""
     lake = Lake(new_run_dir(spark, "hourly"))
     raw = tables.archive_events(spark, tables_dir)
-    aggregate_job(accepted_events(in_file_days(raw, start, end)), lake)
+    aggregate_job(accepted_events(in_file_days(raw, start, end)), lake, start, end)
     return read_days(spark, lake.gold, schemas.GOLD, start, end)
 
 

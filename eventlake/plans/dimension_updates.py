@@ -19,12 +19,9 @@ def dimension_insert_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     Proposals refused for a null key or category are reported in the log.
     """
     updates = tables.event_kind_updates(spark, tables_dir)
-    refused = dimension.refused_proposals(updates).select("update_id")
-    n_refused = refused.count()
-    if n_refused:
-        sample = sorted(r["update_id"] for r in refused.orderBy("update_id").take(20))
-        log.warning("refused %d dimension proposals with a null key or category, e.g. %s",
-                    n_refused, sample)
+    refused = sorted(r["update_id"] for r in dimension.refused_proposals(updates).select("update_id").collect())
+    if refused:
+        log.warning("refused %d dimension proposals with a null key or category: %s", len(refused), refused)
     return dimension.dim_insert_missing(tables.event_kinds(spark, tables_dir), updates)
 
 

@@ -47,12 +47,12 @@ def feed_day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_weekpart_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's headline as a table: parts of the week by categories."""
-    return reports.weekpart_pivot(feed_weekpart_average(spark, tables_dir))
+    return reports.weekpart_pivot(feed_weekpart_average(spark, tables_dir), tables.categories(spark, tables_dir))
 
 
 def feed_day_of_week_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's day-of-week profile as a table: days present by categories."""
-    return reports.day_of_week_pivot(feed_day_of_week_profile(spark, tables_dir))
+    return reports.day_of_week_pivot(feed_day_of_week_profile(spark, tables_dir), tables.categories(spark, tables_dir))
 
 
 def feed_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

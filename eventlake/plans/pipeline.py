@@ -65,7 +65,7 @@ def run_pipeline(spark: SparkSession, landing_uri: str, lake_root: str, start, e
     else:
         still = [r["key"] for r in pending.orderBy("key").collect()]
         if still:
-            log.warning("%d hourly files not landed: %s", len(still), still[:24])
+            log.warning("%d hourly files not landed: %s", len(still), still)
     raw = read_feed(spark, landing_uri, start, end)
     clean = clean_job(raw, lake, start, end, require_every_day=True)
     gold_rows = aggregate_days(spark, lake, start, end)

@@ -41,7 +41,7 @@ def weekend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekpart_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline as a table: parts of the week by categories."""
-    return reports.weekpart_pivot(weekpart_average(spark, tables_dir))
+    return reports.weekpart_pivot(weekpart_average(spark, tables_dir), tables.categories(spark, tables_dir))
 
 
 def day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_of_week_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day-of-week profile as a table: days present by categories."""
-    return reports.day_of_week_pivot(day_of_week_profile(spark, tables_dir))
+    return reports.day_of_week_pivot(day_of_week_profile(spark, tables_dir), tables.categories(spark, tables_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

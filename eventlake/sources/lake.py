@@ -3,6 +3,11 @@
 Writes replace only the date partitions present in the written data, so a rerun
 of a day replaces that day and leaves every other day intact.  Reads take a
 date range that Spark turns into partition filters.
+
+Small tables that readers must never see half changed (gold, served) are written
+whole with ``publish``: each write is a new version folder, and readers take the
+newest one that Spark has marked complete.  A write that stops leaves the table as
+it was.  Older versions stay until whoever runs the lake deletes them.
 """
 
 from __future__ import annotations
@@ -65,6 +70,39 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(hpath) or [])
+
+
+def stored_at(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds a table's rows now: its newest complete version, or ``path`` itself."""
+    complete = _matches(spark, f"{path}/version-*/_SUCCESS")
+    if complete:
+        return complete[-1].rpartition("/")[0]
+    if glob_matches(spark, f"{path}/version-*") or not path_exists(spark, path):
+        return None
+    return path
+
+
+def publish(df: DataFrame, path: str, partition_col: str = "date") -> int:
+    """Make ``df`` the whole content of a small table in one step; returns its rows.
+
+    ``df`` may read the table's present version.  One writer at a time.
+    """
+    spark = df.sparkSession
+    last = max((int(p.rpartition("/version-")[2].split("-")[0]) for p in _matches(spark, f"{path}/version-*")), default=0)
+    version = f"{path}/version-{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+    return write_days(df.repartition(partition_col), version, partition_col, mode="append")
+
+
+def outside(df: DataFrame, start: dt.date | str, end: dt.date | str, partition_col: str = "date") -> DataFrame:
+    """Rows that are not dated ``start`` to ``end``."""
+    inside = F.col(partition_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return df.where(~F.coalesce(inside, F.lit(False)))
+
+
 def read_days(spark: SparkSession, path: str, schema: T.StructType,
               start: dt.date | str | None = None, end: dt.date | str | None = None,
               partition_col: str = "date") -> DataFrame:
@@ -73,9 +111,10 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
     A layer that does not exist yet reads as empty.
     """
     configure(spark)
-    if not path_exists(spark, path):
+    stored = stored_at(spark, path)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(stored)
     if start is not None:
         df = df.where(F.col(partition_col) >= F.lit(start).cast("date"))
     if end is not None:

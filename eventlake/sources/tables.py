@@ -19,6 +19,7 @@ SCHEMAS = {
     "event_kinds": schemas.DIM,
     "event_kind_updates": schemas.DIM_UPDATE,
     "bronze_objects": schemas.LANDING_OBJECT,
+    "redelivered_lines": schemas.RAW,
 }
 
 
@@ -50,3 +51,15 @@ def event_kind_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bronze_objects")
+
+
+def categories(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The dimension's categories, which tell a pivot its columns before it runs."""
+    return sorted(r["category"] for r in event_kinds(spark, tables_dir).select("category").distinct().collect())
+
+
+def current_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed as it now stands: files delivered again take the place of their first delivery."""
+    again = read_table(spark, tables_dir, "redelivered_lines")
+    first = archive_events(spark, tables_dir).join(again.select("source_file").distinct(), "source_file", "left_anti")
+    return first.select(*again.columns).unionByName(again)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
 
 from eventlake import schemas
-from eventlake.operators.clean import accepted_events
+from eventlake.functions.timestamps import parse_event_time
+from eventlake.operators.clean import accepted_events, is_accepted
 from eventlake.operators.hourly import hourly_counts
 from eventlake.plans.batch import (
     ConstraintError,
@@ -188,3 +190,23 @@ def test_day_with_only_withheld_rows_is_emptied(spark, workdir):
     served = _rows(read_days(spark, lake.served, schemas.FACT))
     assert served == Counter({tuple(fact_row("2025-01-15", 9, "PushEvent", False, 1)): 1,
                               tuple(fact_row("2025-01-17", 9, "PushEvent", False, 1)): 1})
+
+
+def test_stopped_write_leaves_the_table_as_it_was(spark, odd_tables, workdir):
+    lake = Lake(workdir)
+    snapshot = tables.fact_event_counts(spark, odd_tables)
+    os.makedirs(os.path.join(lake.served, "version-00000001-stopped", "date=2025-03-01"))
+    assert import_served_snapshot(snapshot, lake) == snapshot.count()
+    os.makedirs(os.path.join(lake.served, "version-00000003-stopped", "_temporary"))
+    assert _rows(read_days(spark, lake.served, schemas.FACT)) == _rows(snapshot)
+
+
+def test_corrected_file_leaves_no_stale_quarantine(spark, odd_tables, workdir):
+    lake = Lake(workdir)
+    raw = tables.archive_events(spark, odd_tables)
+    day = "2025-03-04"
+    assert clean_job(raw, lake, day, day).rejected > 0
+    held = spark.read.parquet(lake.quarantine)
+    assert held.count() > 0
+    clean_job(raw.where(is_accepted(parse_event_time("created_at"))), lake, day, day)
+    assert read_days(spark, lake.quarantine, held.schema, day, day, "file_date").count() == 0

@@ -32,10 +32,10 @@ def test_stream_once_over_landed_files(spark, workdir):
     lake = os.path.join(workdir, "lake")
     assert main(["stream", "--landing", "file://" + landing, "--lake", lake,
                  "--checkpoints", os.path.join(workdir, "ckpt"), "--once", "--publish"]) == 0
-    gold = read_days(spark, os.path.join(lake, "gold"), schemas.GOLD).collect()
+    gold = read_days(spark, os.path.join(lake, "stream/gold"), schemas.GOLD).collect()
     assert [r["event_count"] for r in gold] == [3]
     assert read_days(spark, os.path.join(lake, "served"), schemas.FACT).count() == 1
-    assert read_days(spark, os.path.join(lake, "silver"), schemas.SILVER).count() == 3
+    assert read_days(spark, os.path.join(lake, "stream/silver"), schemas.SILVER).count() == 3
 
 
 def test_report_with_a_range(spark, small_tables, workdir):

@@ -201,3 +201,29 @@ def test_archive_round_trip_and_pruning(spark, small_tables, workdir):
     from test_plans import plan
 
     assert "2025-03-10" in [l for l in plan(week).splitlines() if l.startswith("PartitionFilters")][0]
+
+
+def test_no_landed_line_is_lost(spark, workdir):
+    """Made-up lines whose fields have unexpected types are accepted or refused, never both or neither."""
+    import gzip
+
+    from eventlake.operators.clean import accepted_events, refused_rows
+    from eventlake.sources.feed_files import read_feed
+
+    at = '"created_at":"2025-03-04T09:00:00Z"'
+    lines = ['{"id":"1","type":"PushEvent",%s,"actor":{"id":"text","login":"ann"},"public":"yes"}' % at,
+             '{"id":2,"type":"PushEvent",%s,"actor":"bo","repo":[1],"org":7,"payload":{"a":1}}' % at,
+             '{"id":"3","created_at":{"x":1}}', "{broken", '{"id":"4",%s,"public":true}' % at]
+    with gzip.open(f"{workdir}/2025-03-04-9.json.gz", "wt") as f:
+        f.write("\n".join(lines))
+    raw = read_feed(spark, workdir, "2025-03-04", "2025-03-04")
+    accepted = {r.id: r.actor_login for r in accepted_events(raw).collect()}
+    assert accepted == {"1": "ann", "2": None, "4": None}
+    assert sorted(r.reason for r in refused_rows(raw).collect()) == ["bad_timestamp", "corrupt_json"]
+
+
+def test_key_with_a_line_break_is_no_feed_file(spark):
+    from eventlake.functions.feed_keys import parse_feed_key
+
+    keys = spark.createDataFrame([("2025-03-04-9.json.gz",), ("2025-03-04-9.json.gz\n",)], "k string")
+    assert [r[0] for r in keys.select(parse_feed_key("k")["is_feed_key"]).collect()] == [True, False]

@@ -64,13 +64,14 @@ def test_gold_write_is_shuffled_by_date(spark, small_tables, workdir):
     lake = Lake(workdir)
     raw = tables.archive_events(spark, small_tables)
     clean_job(raw, lake, "2025-03-03", "2025-03-04")
-    aggregate_job(read_days(spark, lake.silver, schemas.SILVER), lake)
+    aggregate_job(read_days(spark, lake.silver, schemas.SILVER), lake, "2025-03-03", "2025-03-04")
     import os
 
-    days = sorted(d for d in os.listdir(lake.gold) if d.startswith("date="))
+    gold = os.path.join(lake.gold, *os.listdir(lake.gold))
+    days = sorted(d for d in os.listdir(gold) if d.startswith("date="))
     assert days == ["date=2025-03-03", "date=2025-03-04"]
     for d in days:
-        files = [f for f in os.listdir(os.path.join(lake.gold, d)) if f.endswith(".parquet")]
+        files = [f for f in os.listdir(os.path.join(gold, d)) if f.endswith(".parquet")]
         assert len(files) == 1
 
 
