@@ -80,11 +80,9 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     signed = store(_signed(docs), "lines-signed")
     distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "lines-distinct")
     keys = distinct.select("id", F.explode("keys").alias("key"))
-    texts = None
 
     def similar(pairs: DataFrame) -> DataFrame:
-        nonlocal texts
-        texts = texts or candidates(pairs)
+        texts = candidates(pairs)
         sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")

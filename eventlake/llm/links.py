@@ -17,12 +17,13 @@ def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     bucket, its members are compared with the smallest, which copies that share
     many buckets meet only once.  Members that end in a pivot's group, through
     whichever bucket, are done; the rest meet pivots drawn anew from each bucket,
-    twice as many each time, until nobody is left.
+    twice as many each time, until nobody is left.  A quarter of the buckets goes
+    first, so that large groups are known before the others are compared.
 
-    ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar;
-    the items of later calls are among those of the first.
+    ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar.
     """
-    members, groups, pivots = keys, None, 1
+    groups, members, pivots = None, keys.where(F.pmod(F.xxhash64("key"), F.lit(4)) == 0), 1
+    first = True
     while True:
         chosen = members.groupBy("key", F.pmod(F.xxhash64("id", "key"), F.lit(pivots)).alias("slot")).agg(
             F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n"))
@@ -30,21 +31,29 @@ def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
             chosen = chosen.where("n > 1")
         chosen = store(chosen.select("key", "pivot"), "links-pivots")
         met = store(join_checked(members, chosen, "key", "inner", 32).select("key", "id", "pivot"), "links-met")
-        pairs = store(met.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        new = met.where("id != pivot") if groups is None else _apart(met, groups)
+        pairs = store(new.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
                       .distinct(), "links-pairs")
-        if groups is not None and pairs.isEmpty():
+        if not first and pairs.isEmpty():
             return groups
         links = verify(pairs)
         groups = connected(links if groups is None else links.unionByName(groups.toDF("a", "b")))
-        member = groups.toDF("id", "member_root")
-        of_pivot = groups.toDF("pivot", "pivot_root")
-        checked = join_checked(join_checked(met, member, "id", "left", 64), of_pivot, "pivot", "left", 64)
-        together = F.coalesce("member_root", "id") == F.coalesce("pivot_root", "pivot")
-        members = store(checked.groupBy("key", "id").agg(F.max(together).alias("done"))
-                        .where("not done").select("id", "key"), "links-left")
+        if first:
+            first, members = False, keys
+            continue
+        left = _apart(met, groups).groupBy("key", "id").agg(F.count(F.lit(1)).alias("apart"))
+        tried = met.groupBy("key", "id").agg(F.count(F.lit(1)).alias("tried"))
+        members = store(left.join(tried, ["key", "id"]).where("apart = tried").select("id", "key"), "links-left")
         pivots *= 2
 
 
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of (key, id, pivot) whose item and pivot are not in one group yet."""
+    member, of_pivot = groups.toDF("id", "member_root"), groups.toDF("pivot", "pivot_root")
+    both = join_checked(join_checked(met, member, "id", "left", 64), of_pivot, "pivot", "left", 64)
+    return both.where(F.coalesce("member_root", "id") != F.coalesce("pivot_root", "pivot")).select("key", "id", "pivot")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``root`` (smallest id of its group) for every item in ``links`` but the roots.
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from eventlake.llm import near_dedup as nd
-from eventlake.llm.links import connected
+from eventlake.llm.links import connected, similar_groups
 from tests.llm.conftest import edited, words
 
 
@@ -64,3 +64,10 @@ def test_long_chains_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r.id: r.root for r in connected(links).collect()}
     assert got == {**{i: 0 for i in range(1, 61)}, 101: 100}
+
+
+def test_unlike_members_of_a_bucket_all_meet(spark):
+    """Forty items in one bucket, alike only if they share a remainder: everyone finds its group."""
+    keys = spark.createDataFrame([(i, k) for i in range(40) for k in range(8)], "id long, key long")
+    got = {r.id: r.root for r in similar_groups(keys, lambda pairs: pairs.where("a % 5 = b % 5")).collect()}
+    assert got == {i: i % 5 for i in range(5, 40)}
