@@ -190,5 +190,5 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             near = [likeness(a, b) >= threshold for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())]
             yield batch.filter(pa.array(near, pa.bool_()))
 
-    keys = prints.mapInArrow(bucket, "id string, keys array<string>").select("id", F.explode("keys").alias("key"))
-    return similar_groups(keys, lambda pairs: pairs.mapInArrow(close, "a string, b string"))
+    items = prints.mapInArrow(bucket, "id string, keys array<string>")
+    return similar_groups(items, lambda pairs: pairs.mapInArrow(close, "a string, b string"))

@@ -79,12 +79,13 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Per document (``doc``) that loses lines: ``dropped``, the numbers of these lines from 0."""
     signed = store(_signed(docs), "lines-signed")
     distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "lines-distinct")
-    keys = distinct.select("id", F.explode("keys").alias("key"))
+    texts = None
 
     def similar(pairs: DataFrame) -> DataFrame:
-        texts = candidates(pairs)
-        sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+        nonlocal texts
+        texts = texts or candidates(pairs)  # later pairs have no other items
+        sides = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                 .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
         return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
                 close.append(both >= threshold * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    groups = similar_groups(keys, similar)
+    groups = similar_groups(distinct, similar)
     places = (signed.select("doc_id", "doc", "line", "id").join(groups, "id", "left")
               .select(F.coalesce("root", "id").alias("root"), F.struct("doc_id", "line", "doc").alias("place")))
     first = places.groupBy("root").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,48 +11,31 @@ from pyspark.sql import functions as F
 from eventlake.llm.common import join_checked, store
 
 
-def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id`` and ``root`` (smallest id of its group) of items linked to others, but for the roots.
 
-    ``keys`` has distinct ``id`` and ``key``.  Instead of comparing all pairs of a
-    bucket, its members are compared with the smallest, which copies that share
-    many buckets meet only once.  Members that end in a pivot's group, through
-    whichever bucket, are done; the rest meet pivots drawn anew from each bucket,
-    twice as many each time, until nobody is left.  A quarter of the buckets goes
-    first, so that large groups are known before the others are compared.
+    ``items`` has distinct ``id`` and the ``keys`` of its buckets.  Instead of comparing
+    all pairs of a bucket, its members are compared with the smallest.  Those unlike it
+    are dealt into narrower buckets, which share one key more, until nobody is left.
+    So a bucket full of copies, or of items that merely share a common part, costs
+    comparisons in proportion to its size.
 
     ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar.
+    All items of later pairs are in the pairs of the first call.
     """
-    groups, members, pivots = None, keys.where(F.pmod(F.xxhash64("key"), F.lit(4)) == 0), 1
-    first = True
+    left = items.select("id", F.lit(0).cast("long").alias("bucket"), F.array_sort("keys").alias("more"))
+    found = []
     while True:
-        chosen = members.groupBy("key", F.pmod(F.xxhash64("id", "key"), F.lit(pivots)).alias("slot")).agg(
-            F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n"))
-        if pivots == 1:
-            chosen = chosen.where("n > 1")
-        chosen = store(chosen.select("key", "pivot"), "links-pivots")
-        met = store(join_checked(members, chosen, "key", "inner", 32).select("key", "id", "pivot"), "links-met")
-        new = met.where("id != pivot") if groups is None else _apart(met, groups)
-        pairs = store(new.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-                      .distinct(), "links-pairs")
-        if not first and pairs.isEmpty():
-            return groups
-        links = verify(pairs)
-        groups = connected(links if groups is None else links.unionByName(groups.toDF("a", "b")))
-        if first:
-            first, members = False, keys
-            continue
-        left = _apart(met, groups).groupBy("key", "id").agg(F.count(F.lit(1)).alias("apart"))
-        tried = met.groupBy("key", "id").agg(F.count(F.lit(1)).alias("tried"))
-        members = store(left.join(tried, ["key", "id"]).where("apart = tried").select("id", "key"), "links-left")
-        pivots *= 2
-
-
-def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of (key, id, pivot) whose item and pivot are not in one group yet."""
-    member, of_pivot = groups.toDF("id", "member_root"), groups.toDF("pivot", "pivot_root")
-    both = join_checked(join_checked(met, member, "id", "left", 64), of_pivot, "pivot", "left", 64)
-    return both.where(F.coalesce("member_root", "id") != F.coalesce("pivot_root", "pivot")).select("key", "id", "pivot")
+        members = left.select("id", "bucket", "more", F.posexplode("more").alias("at", "key")).select(
+            "id", F.xxhash64("bucket", "key").alias("bucket"), F.slice("more", F.col("at") + 2, F.size("more")).alias("more"))
+        pivots = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        met = store(join_checked(members, store(pivots.drop("n"), "links-pivots"), "bucket", "inner", 32)
+                    .where("id != pivot"), "links-met")
+        if found and met.isEmpty():
+            return connected(reduce(DataFrame.unionByName, found))
+        links = store(verify(met.select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "links-similar")
+        found.append(links)
+        left = join_checked(met, links.toDF("pivot", "id"), ["pivot", "id"], "left_anti", 64).where(F.size("more") > 0)
 
 
 def connected(links: DataFrame) -> DataFrame:

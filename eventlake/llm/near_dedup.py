@@ -150,12 +150,13 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     """Per row of ``docs``: ``doc_id``, text hash ``id``, its group's ``root`` hash, lowest ``class_id`` and size."""
     signed = store(_signed(docs), "near-signed")
     distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "near-distinct")
-    keys = distinct.select("id", F.explode("keys").alias("key"))
+    texts = None
 
     def similar(pairs: DataFrame) -> DataFrame:
-        texts = candidates(pairs)
-        sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+        nonlocal texts
+        texts = texts or candidates(pairs)  # later pairs have no other items
+        sides = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                 .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
         return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary")
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                      for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    groups = similar_groups(keys, similar)
+    groups = similar_groups(distinct, similar)
     members = store(signed.select("doc_id", "id").join(groups, "id", "left")
                     .select("doc_id", "id", F.coalesce("root", "id").alias("root")), "near-members")
     first = store(members.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))

@@ -68,6 +68,6 @@ def test_long_chains_form_one_group(spark):
 
 def test_unlike_members_of_a_bucket_all_meet(spark):
     """Forty items in one bucket, alike only if they share a remainder: everyone finds its group."""
-    keys = spark.createDataFrame([(i, k) for i in range(40) for k in range(8)], "id long, key long")
-    got = {r.id: r.root for r in similar_groups(keys, lambda pairs: pairs.where("a % 5 = b % 5")).collect()}
+    items = spark.createDataFrame([(i, list(range(8))) for i in range(40)], "id long, keys array<long>")
+    got = {r.id: r.root for r in similar_groups(items, lambda pairs: pairs.where("a % 5 = b % 5")).collect()}
     assert got == {i: i % 5 for i in range(5, 40)}
