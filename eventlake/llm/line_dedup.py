@@ -1,6 +1,7 @@
 """Keep one line of every group of near-identical lines across all documents.
 
-Lines are sets of seven-character shingles.  MinHash signatures in high-recall
+Lines are sets of seven-character shingles.  MinHash signatures (one hash per
+shingle, whose range is cut into bins that keep their minimum) in high-recall
 bands propose pairs, their exact Jaccard similarity decides, and union-find
 gathers the links into groups.  The first line of a group stays, by document id,
 line number and text; all others are cut from their documents.
@@ -17,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlake.llm.common import byte_slices, code_points, join_checked, let, store
 from eventlake.llm.links import similar_groups
@@ -26,7 +26,8 @@ from eventlake.llm.near_dedup import band_keys
 SHINGLE = 7
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * ROWS, 2), np.uint32) | np.uint32(1)
+#: Per bin of a signature, the order in which an empty one asks the others for their value.
+_LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1)
 
 
 def shingles(line: str) -> set[str]:
@@ -37,18 +38,30 @@ def shingles(line: str) -> set[str]:
 def signatures(lines: pa.Array) -> np.ndarray:
     """MinHash signatures of non-empty lines, one row each."""
     chars, bounds = code_points(lines)
-    starts, lengths = bounds[:-1], np.diff(bounds)
-    left = np.repeat(bounds[1:], lengths) - np.arange(len(chars))  # characters to the line's end
-    padded = np.append(chars, np.zeros(SHINGLE, np.uint32)) + np.uint32(1)
-    h = np.zeros(len(chars), np.uint32)
-    for i in range(SHINGLE):
-        h = h * np.uint32(0x01000193) + np.where(left > i, padded[i:i + len(chars)], np.uint32(0))
-        h ^= h >> np.uint32(15)
-        h *= np.uint32(0x85EBCA6B)
+    lengths, row = np.diff(bounds), np.arange(len(lines))
+    # Zeros between lines, so that the last shingles of a line hold nothing of the next.
+    at = np.arange(len(chars)) + np.repeat(row * (SHINGLE - 1), lengths)
+    h = np.zeros(len(chars) + len(lines) * (SHINGLE - 1), np.uint32)
+    h[at] = chars + np.uint32(1)
+    width = 1
+    while width < SHINGLE:  # the hash of a run joins those of two shorter ones, which may overlap
+        step = min(width, SHINGLE - width)
+        h = (h[:-step] ^ (h[:-step] >> np.uint32(15))) * np.uint32(0x85EBCA6B) + h[step:] * np.uint32(0x01000193)
+        width += step
+    h = h[at]
+    h = (h ^ (h >> np.uint32(15))) * np.uint32(0x9E3779B1)
     h ^= h >> np.uint32(13)
-    found = np.empty((len(lines), len(_SEEDS)), np.uint64)
-    for j, (flip, factor) in enumerate(_SEEDS):
-        found[:, j] = np.minimum.reduceat((h ^ flip) * factor, starts)
+    h *= np.uint32(0x85EBCA6B)
+    bins, none = len(_LENDERS), np.uint32(0xFFFFFFFF)
+    least = np.full(len(lines) * bins, none)
+    np.minimum.at(least, np.repeat(row * bins, lengths) + (h.astype(np.int64) * bins >> 32), h)
+    least = least.reshape(-1, bins)
+    found = least.astype(np.uint64)
+    line, place = np.nonzero(least == none)
+    for turn in range(bins):
+        found[line, place] = least[line, _LENDERS[place, turn]]
+        still = found[line, place] == none
+        line, place = line[still], place[still]
     return found
 
 
@@ -56,11 +69,14 @@ def _document() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _lines(docs: DataFrame, *columns: str) -> DataFrame:
+    """Non-empty lines: ``columns`` of their document, number ``line``, hash ``id`` and ``text``."""
+    return (docs.select(*columns, _document().alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+            .where("text != ''").withColumn("id", F.xxhash64("text")))
+
+
 def _signed(docs: DataFrame) -> DataFrame:
-    """Per non-empty line: its document, number, hash ``id`` and band ``keys``."""
-    lines = (docs.select("doc_id", _document().alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-             .where("text != ''").select("doc_id", "doc", "line", F.xxhash64("text").alias("id"), "text"))
-    schema = T.StructType([*lines.schema.fields[:4], T.StructField("keys", T.ArrayType(T.LongType()))])
+    """Hash ``id`` and band ``keys`` of every non-empty line."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,17 +84,15 @@ def _signed(docs: DataFrame) -> DataFrame:
             for part in byte_slices(batch.column("text"), 1 << 17):
                 keys = band_keys(signatures(part), BANDS)
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
-                here = batch.slice(start, len(part))
+                yield pa.record_batch([batch.column("id").slice(start, len(part)), lists], ["id", "keys"])
                 start += len(part)
-                yield pa.record_batch([*here.columns[:4], lists], schema.names)
 
-    return lines.mapInArrow(sign, schema)
+    return _lines(docs).select("id", "text").mapInArrow(sign, "id long, keys array<long>")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Per document (``doc``) that loses lines: ``dropped``, the numbers of these lines from 0."""
-    signed = store(_signed(docs), "lines-signed")
-    distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "lines-distinct")
+    distinct = store(_signed(docs).groupBy("id").agg(F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n")), "lines-distinct")
     texts = None
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -90,8 +104,7 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
     def candidates(pairs: DataFrame) -> DataFrame:
         wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-wanted")
-        lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("text")).where("text != ''")
-        found = join_checked(lines.select(F.xxhash64("text").alias("id"), "text"), wanted, "id", "left_semi")
+        found = join_checked(_lines(docs).select("id", "text"), wanted, "id", "left_semi")
         return store(found.groupBy("id").agg(F.first("text").alias("text")), "lines-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,11 +116,15 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
                 close.append(both >= threshold * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    groups = similar_groups(distinct, similar)
-    places = (signed.select("doc_id", "doc", "line", "id").join(groups, "id", "left")
-              .select(F.coalesce("root", "id").alias("root"), F.struct("doc_id", "line", "doc").alias("place")))
-    first = places.groupBy("root").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return store(join_checked(places, store(first, "lines-kept"), "root", "inner", 64).where("place != kept").groupBy("place.doc")
+    groups = similar_groups(distinct.select("id", "keys"), similar)
+    # Only lines that occur again, or resemble others, need their places.
+    own = distinct.where("n > 1").select("id").unionByName(groups.select(F.col("root").alias("id")))
+    repeated = store(groups.unionByName(own.withColumn("root", F.col("id"))).groupBy("id").agg(F.min("root").alias("root")),
+                     "lines-repeated")
+    places = store(join_checked(_lines(docs, "doc_id").select("id", F.struct("doc_id", "line", "doc").alias("place")),
+                                repeated, "id", "inner", 32).select("root", "place"), "lines-places")
+    first = store(places.groupBy("root").agg(F.min("place").alias("kept")), "lines-kept")
+    return store(join_checked(places, first, "root", "inner", 64).where("place != kept").groupBy("place.doc")
                  .agg(F.array_distinct(F.collect_list("place.line")).alias("dropped")), "lines-dropped")
 
 
