@@ -3,12 +3,14 @@
     python -m eventlake pipeline --landing s3a://landing --lake s3a://lake/events \\
         --start 2025-03-03 --end 2025-03-30 [--feed-url https://...] [--snapshot path]
     python -m eventlake report weekend_change --tables /data/tables [--output path]
+    python -m eventlake report weekend_change --lake s3a://lake/events
     python -m eventlake stream --landing s3a://landing --lake s3a://lake/events \
         --checkpoints s3a://lake/_checkpoints [--publish] [--once]
 
 ``pipeline`` runs the daily batch for a range (fetch when a feed URL is given,
 clean, aggregate, publish into the lake's served table).  ``report`` runs one
-report or job of ``eventlake.plans`` over a tables folder and shows or writes it.
+report or job of ``eventlake.plans`` over a tables folder, or a report on served
+counts over the pipeline's lake, and shows or writes it.
 ``stream`` cleans and counts hourly files as they land, continuously (or once
 over what has landed, with ``--once``); with ``--publish`` each touched day is
 also replaced in the served table.
@@ -73,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
                    help="file of KEY=VALUE lines (keeps the password off the command line)")
     r = sub.add_parser("report", help="run one report over a tables folder")
     r.add_argument("name")
-    r.add_argument("--tables", required=True)
+    place = r.add_mutually_exclusive_group(required=True)
+    place.add_argument("--tables", help="folder of Parquet tables")
+    place.add_argument("--lake", help="lake of the pipeline, for reports on served counts")
     r.add_argument("--output", help="write the result as Parquet here instead of showing it")
     r.add_argument("--start", help="first date, for jobs over a date range")
     r.add_argument("--end", help="last date, for jobs over a date range")
@@ -118,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
         params = inspect.signature(fn).parameters
         kwargs = {k: getattr(args, k) for k in ("start", "end")
                   if getattr(args, k) is not None and k in params}
-        df = fn(spark, args.tables, **kwargs)
+        df = fn(spark, args.tables or args.lake, **kwargs)
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:

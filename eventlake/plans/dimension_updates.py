@@ -6,9 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake import schemas
 from eventlake.operators import checks, dimension
 from eventlake.sources import tables
+from eventlake.sources.dimension import read_dimension
+from eventlake.sources.lake import next_version
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +30,14 @@ def apply_dimension_updates(spark: SparkSession, dim_path: str, updates: DataFra
     """Add the new keys of ``updates`` to the dimension stored at ``dim_path``; returns its rows.
 
     Existing rows win, so applying the same proposals again changes nothing.
-    The merged table is cut from its lineage with ``checkpoint()`` before it
-    overwrites the files it was read from.  The dimension has one row per
-    event type, so it is written as a single file.
+    A dimension that is not stored yet starts from the seed rows.  The merged
+    table is a new version beside the old one, which stays in force until the
+    new one is complete; read it with ``read_dimension``.  The dimension has one
+    row per event type, so it is written as a single file.
     """
-    current = spark.read.schema(schemas.DIM).parquet(dim_path)
-    merged = dimension.dim_insert_missing(current, updates).checkpoint(eager=True)
-    merged.coalesce(1).write.mode("overwrite").parquet(dim_path)
-    return spark.read.schema(schemas.DIM).parquet(dim_path).count()
+    merged = dimension.dim_insert_missing(read_dimension(spark, dim_path), updates)
+    merged.coalesce(1).write.parquet(next_version(spark, dim_path))
+    return read_dimension(spark, dim_path).count()
 
 
 def refused_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:

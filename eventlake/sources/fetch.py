@@ -1,11 +1,11 @@
 """Downloading pending hourly files from the public feed into the landing area.
 
 The pending hours are spread over a bounded number of tasks (``parallelism``
-caps the load on the feed).  Each task downloads its files and writes them byte
-for byte, so only one small status row per file comes back to Spark's driver.
+caps the load on the feed).  Each task copies its files byte for byte and in small
+pieces, so only one small status row per file comes back to Spark's driver.
 
 * A download is tried up to five times; waits grow exponentially, clamped to
-  2-30 seconds; any error (an HTTP 404 included) is retried.  An hour that
+  2-30 seconds; any error (an HTTP 404 or a body cut short included) is retried.  An hour that
   exhausts its attempts fails the task, and so the job.
 * A file is written under a hidden temporary name and then moved to its key,
   so a listing never sees half a file.  A file that is already there is
@@ -16,11 +16,13 @@ for byte, so only one small status row per file comes back to Spark's driver.
 
 from __future__ import annotations
 
+import shutil
 import time
 import urllib.request
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,10 +42,18 @@ class RetryPolicy:
         return min(max(2.0 ** failed_attempts, self.min_wait), self.max_wait)
 
 
-def http_get(url: str, timeout: float) -> bytes:
-    """Fetch a URL (http, https or file) and return its body."""
-    with urllib.request.urlopen(url, timeout=timeout) as response:
-        return response.read()
+def open_url(url: str, timeout: float) -> BinaryIO:
+    """Open a URL (http, https or file) for reading."""
+    return urllib.request.urlopen(url, timeout=timeout)
+
+
+def _copy(body: BinaryIO, out) -> int:
+    """Copy a body in pieces; returns its size, which must be the announced one."""
+    shutil.copyfileobj(body, out, 1 << 20)
+    announced = getattr(body, "headers", {}).get("Content-Length")
+    if announced is not None and int(announced) != out.tell():
+        raise OSError(f"body ended after {out.tell()} of {announced} bytes")
+    return out.tell()
 
 
 def default_filesystem(landing_uri: str):
@@ -58,12 +68,14 @@ def default_filesystem(landing_uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def download_with_retries(url: str, policy: RetryPolicy, fetch: Callable, sleep: Callable
-                          ) -> tuple[bytes, int]:
+def download_with_retries(url: str, open_target: Callable, policy: RetryPolicy, fetch: Callable,
+                          sleep: Callable) -> tuple[int, int]:
+    """Copy a URL to a target that each attempt opens anew; returns the size and the attempts."""
     last: Exception | None = None
     for attempt in range(1, policy.attempts + 1):
         try:
-            return fetch(url, policy.timeout), attempt
+            with fetch(url, policy.timeout) as body, open_target() as out:
+                return _copy(body, out), attempt
         except Exception as err:
             last = err
             if attempt < policy.attempts:
@@ -87,13 +99,12 @@ def _fetch_partition(landing_uri: str, base_url: str | None, policy: RetryPolicy
                 if info.type == pafs.FileType.File:
                     out.append((key, info.size, 0, "already_landed"))
                     continue
-                body, attempts = download_with_retries(url, policy, fetch, sleep)
                 filesystem.create_dir(root, recursive=True)
                 temp = f"{root.rstrip('/')}/.{key}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(temp) as stream:
-                    stream.write(body)
+                size, attempts = download_with_retries(
+                    url, lambda: filesystem.open_output_stream(temp), policy, fetch, sleep)
                 filesystem.move(temp, final)
-                out.append((key, len(body), attempts, "landed"))
+                out.append((key, size, attempts, "landed"))
             yield pd.DataFrame(out, columns=["key", "size_bytes", "attempts", "status"])
 
     return run
@@ -101,7 +112,7 @@ def _fetch_partition(landing_uri: str, base_url: str | None, policy: RetryPolicy
 
 def fetch_hours(pending: DataFrame, landing_uri: str, base_url: str | None = None,
                 parallelism: int = 8, policy: RetryPolicy = RetryPolicy(),
-                fetch: Callable = http_get, sleep: Callable = time.sleep,
+                fetch: Callable = open_url, sleep: Callable = time.sleep,
                 filesystem: Callable = default_filesystem) -> DataFrame:
     """Land every pending hour (``key`` and optionally ``url`` columns).
 

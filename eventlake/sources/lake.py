@@ -81,9 +81,16 @@ def stored_at(spark: SparkSession, path: str) -> str | None:
     complete = _matches(spark, f"{path}/version-*/_SUCCESS")
     if complete:
         return complete[-1].rpartition("/")[0]
-    if glob_matches(spark, f"{path}/version-*") or not path_exists(spark, path):
-        return None
-    return path
+    if not glob_matches(spark, f"{path}/version-*"):
+        return path if path_exists(spark, path) else None
+    files = f"{path}/*.parquet"  # a plain table whose first version is not complete
+    return files if glob_matches(spark, files) else None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder for the next version of a table."""
+    last = max((int(p.rpartition("/version-")[2].split("-")[0]) for p in _matches(spark, f"{path}/version-*")), default=0)
+    return f"{path}/version-{last + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, path: str, partition_col: str = "date") -> int:
@@ -91,9 +98,7 @@ def publish(df: DataFrame, path: str, partition_col: str = "date") -> int:
 
     ``df`` may read the table's present version.  One writer at a time.
     """
-    spark = df.sparkSession
-    last = max((int(p.rpartition("/version-")[2].split("-")[0]) for p in _matches(spark, f"{path}/version-*")), default=0)
-    version = f"{path}/version-{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+    version = next_version(df.sparkSession, path)
     return write_days(df.repartition(partition_col), version, partition_col, mode="append")
 
 

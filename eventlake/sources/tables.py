@@ -4,6 +4,9 @@
 ``fact_event_counts`` the served hourly counts, ``event_kinds`` the event-type
 dimension, ``event_kind_updates`` proposed dimension rows and
 ``bronze_objects`` a listing of the landing area.
+
+The served counts and the dimension can also be read from a pipeline's lake: a
+folder with a ``served`` table is taken for one.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
 from eventlake.session import configure
+from eventlake.sources.dimension import read_dimension
+from eventlake.sources.lake import path_exists, read_days
 
 SCHEMAS = {
     "archive_events": schemas.RAW,
@@ -33,15 +38,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_lake(spark: SparkSession, tables_dir: str) -> bool:
+    return path_exists(spark, f"{tables_dir.rstrip('/')}/served")
+
+
 def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "archive_events")
 
 
 def fact_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    if _is_lake(spark, tables_dir):
+        return read_days(spark, f"{tables_dir.rstrip('/')}/served", schemas.FACT)
     return read_table(spark, tables_dir, "fact_event_counts")
 
 
 def event_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    if _is_lake(spark, tables_dir):
+        return read_dimension(spark, f"{tables_dir.rstrip('/')}/event_kinds")
     return read_table(spark, tables_dir, "event_kinds")
 
 

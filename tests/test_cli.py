@@ -44,3 +44,23 @@ def test_report_with_a_range(spark, small_tables, workdir):
                  "--end", "2025-03-12", "--output", out]) == 0
     days = {str(r["file_date"]) for r in spark.read.parquet(out).collect()}
     assert days <= {"2025-03-10", "2025-03-11", "2025-03-12"}
+
+
+def test_pipeline_then_report_on_its_lake(spark, workdir):
+    import gzip
+    import json
+
+    landing, lake = os.path.join(workdir, "landing"), os.path.join(workdir, "lake")
+    os.makedirs(landing)
+    # Made-up feed lines: one event on a Friday, three on a Saturday.
+    for day, n in (("2025-01-17", 1), ("2025-01-18", 3)):
+        with gzip.open(os.path.join(landing, f"{day}-9.json.gz"), "wt") as f:
+            for i in range(n):
+                f.write(json.dumps({"id": f"{day}{i}", "type": "PushEvent", "created_at": f"{day}T09:00:00Z",
+                                    "actor": {"id": 1, "login": "ann"}}) + "\n")
+    assert main(["pipeline", "--landing", "file://" + landing, "--lake", lake,
+                 "--start", "2025-01-17", "--end", "2025-01-18"]) == 0
+    out = os.path.join(workdir, "report")
+    assert main(["report", "weekpart_average", "--lake", lake, "--output", out]) == 0
+    got = {(r["category"], r["part_of_week"]): r["avg_events_per_day"] for r in spark.read.parquet(out).collect()}
+    assert got == {("mechanical", "weekday"): 1, ("mechanical", "weekend"): 3}

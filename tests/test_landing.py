@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import io
 import json
 import os
 
@@ -12,7 +13,7 @@ import pytest
 from eventlake import schemas
 from eventlake.operators.landing import hour_manifest, pending_hours
 from eventlake.sources.feed_files import read_feed
-from eventlake.sources.fetch import RetryPolicy, fetch_hours
+from eventlake.sources.fetch import RetryPolicy, download_with_retries, fetch_hours
 from eventlake.sources.landing import list_landing
 
 
@@ -105,7 +106,7 @@ class Flaky:
         self.failures = failures
 
     def __call__(self, url, timeout):
-        from eventlake.sources.fetch import http_get
+        from eventlake.sources.fetch import open_url
 
         marker = url.replace("file://", "") + ".attempts"
         n = int(open(marker).read()) if os.path.exists(marker) else 0
@@ -113,7 +114,7 @@ class Flaky:
             f.write(str(n + 1))
         if n < self.failures:
             raise OSError("feed unavailable")
-        return http_get(url, timeout)
+        return open_url(url, timeout)
 
 
 def test_fetch_retries_then_succeeds(spark, workdir):
@@ -141,6 +142,19 @@ def test_fetch_gives_up_after_five_attempts(spark, workdir):
     assert [f for f in leftovers if f.endswith(".json.gz")] == []
 
 
+def test_body_cut_short_is_fetched_again(workdir):
+    class Body(io.BytesIO):
+        headers = {"Content-Length": "6"}
+
+    bodies = [Body(b"abc"), Body(b"abcdef")]
+    target = os.path.join(workdir, "target")
+    got = download_with_retries("made-up", lambda: open(target, "wb"), RetryPolicy(),
+                                lambda url, timeout: bodies.pop(0), lambda s: None)
+    assert got == (6, 2)
+    with open(target, "rb") as f:
+        assert f.read() == b"abcdef"
+
+
 def test_retry_waits_are_clamped():
     policy = RetryPolicy()
     assert [policy.wait(n) for n in range(1, 6)] == [2.0, 4.0, 8.0, 16.0, 30.0]
