@@ -3,39 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import join_checked, store
 
+#: Members of a large bucket whose comparisons one task makes.
+SHARE = 256
+
 
 def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id`` and ``root`` (smallest id of its group) of items linked to others, but for the roots.
 
-    ``items`` has distinct ``id`` and the ``keys`` of its buckets.  Instead of comparing
-    all pairs of a bucket, its members are compared with the smallest.  Those unlike it
-    are dealt into narrower buckets, which share one key more, until nobody is left.
-    So a bucket full of copies, or of items that merely share a common part, costs
-    comparisons in proportion to its size.
+    ``items`` has distinct ``id`` and the ``keys`` of its buckets.  The groups are those
+    that comparing all pairs of every bucket would give.  First the members of a bucket
+    are compared with the smallest, which gathers most copies at a cost in proportion
+    to their number.  Then each member meets those of its bucket that are in other
+    groups, as likeness to one member says nothing of likeness to the others.
 
     ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar.
     All items of later pairs are in the pairs of the first call.
     """
-    left = items.select("id", F.lit(0).cast("long").alias("bucket"), F.array_sort("keys").alias("more"))
-    found = []
-    while True:
-        members = left.select("id", "bucket", "more", F.posexplode("more").alias("at", "key")).select(
-            "id", F.xxhash64("bucket", "key").alias("bucket"), F.slice("more", F.col("at") + 2, F.size("more")).alias("more"))
-        pivots = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = store(join_checked(members, store(pivots.drop("n"), "links-pivots"), "bucket", "inner", 32)
-                    .where("id != pivot"), "links-met")
-        if found and met.isEmpty():
-            return connected(reduce(DataFrame.unionByName, found))
-        links = store(verify(met.select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "links-similar")
-        found.append(links)
-        left = join_checked(met, links.toDF("pivot", "id"), ["pivot", "id"], "left_anti", 64).where(F.size("more") > 0)
+    members = items.select("id", F.explode("keys").alias("key"))
+    pivots = members.groupBy("key").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = store(join_checked(members, store(pivots.drop("n"), "links-pivots"), "key", "inner", 32), "links-met")
+    links = store(verify(met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()),
+                  "links-similar")
+    groups = connected(links)
+    pairs = _apart(met.select("key", "id"), groups)
+    if pairs is None:
+        return groups
+    return connected(links.unionByName(store(verify(pairs), "links-similar")))
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """Distinct pairs (``a`` < ``b``) of bucket members in different groups; None if no bucket has any.
+
+    Every such pair has a member outside the bucket's largest group, so only these look for partners.
+    """
+    placed = join_checked(members, groups, "id", "left", 64).withColumn("root", F.coalesce("root", "id"))
+    mixed = store(placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+                  .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"))
+                  .where("groups > 1").select("key", "main", F.ceil(F.col("n") / SHARE).alias("shares")), "links-mixed")
+    if mixed.isEmpty():
+        return None
+    rows = store(join_checked(placed, mixed, "key", "inner", 64), "links-apart")
+    outside = rows.where("root != main").select(
+        "key", F.pmod(F.xxhash64("id"), "shares").alias("share"), F.col("id").alias("x"), F.col("root").alias("x_root"))
+    every = rows.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "id", "root", "main")
+    return (outside.hint("merge").join(every, ["key", "share"])
+            .where("x_root != root and (root = main or x < id)")
+            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:

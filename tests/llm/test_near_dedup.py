@@ -71,3 +71,9 @@ def test_unlike_members_of_a_bucket_all_meet(spark):
     items = spark.createDataFrame([(i, list(range(8))) for i in range(40)], "id long, keys array<long>")
     got = {r.id: r.root for r in similar_groups(items, lambda pairs: pairs.where("a % 5 = b % 5")).collect()}
     assert got == {i: i % 5 for i in range(5, 40)}
+
+
+def test_unlike_members_meet_in_their_only_bucket(spark):
+    items = spark.createDataFrame([(i, [i // 20]) for i in range(40)], "id long, keys array<long>")
+    got = {r.id: r.root for r in similar_groups(items, lambda pairs: pairs.where("a % 5 = b % 5")).collect()}
+    assert got == {i: i // 20 * 20 + i % 5 for i in range(40) if i % 20 >= 5}
