@@ -82,6 +82,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, without words or numbers after them that look like further groups."""
+    m = _IBAN.search(text)
+    while m:
+        end = m.end()
+        while end > 0:
+            account = text[m.start():end].replace(" ", "")
+            if 15 <= len(account) <= 34 and mod97(account):
+                yield m.start(), end
+                break
+            end = text.rfind(" ", m.start(), end)
+        m = _IBAN.search(text, end if end > 0 else m.start() + 1)
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose pattern and checksum or range both hold."""
     if "@" in text:
@@ -96,10 +110,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", m.start(), m.end()
+    yield from (("iban", *span) for span in _accounts(text))
     for kind, pattern in (("national_id", _NATIONAL_ID), ("local_phone", _LOCAL_PHONE)):
         for m in pattern.finditer(text):
             yield kind, m.start(), m.end()

@@ -39,6 +39,14 @@ def test_context_and_checksums():
     assert find_spans(words(500)) == []
 
 
+def test_accounts_end_before_words_that_look_like_groups():
+    account = "BE68 5390 0754 7034"
+    for after in ("", " BIC", " EUR 100", " PLEASE PAY", " 2024 12", " BIC KREDBEBB"):
+        assert [(s.kind, s.start, s.end) for s in find_spans(f"to {account}{after}")] == [("iban", 3, 22)], after
+    both = find_spans(f"AB12 CDEF 3456 {account} GB82 WEST 1234 5698 7654 32")
+    assert [(s.start, s.end) for s in both] == [(15, 34), (35, 62)]
+
+
 def test_long_runs_take_linear_time():
     start = time.time()
     for run in ("a" * 300_000, "7" * 300_000, "a@" * 100_000, "1." * 150_000, "+1" * 100_000):
