@@ -77,3 +77,17 @@ def test_unlike_members_meet_in_their_only_bucket(spark):
     items = spark.createDataFrame([(i, [i // 20]) for i in range(40)], "id long, keys array<long>")
     got = {r.id: r.root for r in similar_groups(items, lambda pairs: pairs.where("a % 5 = b % 5")).collect()}
     assert got == {i: i // 20 * 20 + i % 5 for i in range(40) if i % 20 >= 5}
+
+
+def test_chains_in_crowded_buckets_equal_brute_force(spark):
+    """Items resemble their neighbours on a line only, so most of a group is unlike the smallest of a bucket."""
+    place, keys = (lambda i: i * 7 % 30), {i: [i % 3, 3 + i % 2] for i in range(30)}
+    roots = {i: i for i in keys}
+    for a in keys:
+        for b in keys:
+            if set(keys[a]) & set(keys[b]) and abs(place(a) - place(b)) <= 2:
+                low, high = sorted((roots[a], roots[b]))
+                roots = {i: low if r == high else r for i, r in roots.items()}
+    items = spark.createDataFrame(list(keys.items()), "id long, keys array<long>")
+    got = {r.id: r.root for r in similar_groups(items, lambda pairs: pairs.where("abs(a * 7 % 30 - b * 7 % 30) <= 2")).collect()}
+    assert got == {i: r for i, r in roots.items() if i != r}
