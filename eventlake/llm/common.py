@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def byte_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array
     """Cut a string column into runs of rows of about ``max_bytes``; a longer text is its own run."""
     if not len(column):
         return
-    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(column):
         done = ends[row - 1] if row else 0

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import languages, line_dedup, mixing, near_dedup, packing, pii, quality, token_counts
+from eventlake.llm import (
+    filter_audit,
+    languages,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    ranked_search,
+    token_counts,
+)
 from eventlake.llm.common import read_table, store
 
 
@@ -70,3 +82,25 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every web page; the text model learns from the documents' language labels."""
     model = languages.train(read_table(spark, tables_dir, "documents"))
     return languages.identify(read_table(spark, tables_dir, "pages"), model)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes; the ``base`` columns count those named by a phrase."""
+    found = licenses.find_notices(read_table(spark, tables_dir, "documents"))
+    base = F.filter("found", lambda x: x["phrase"])
+    joined = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    starts = F.transform(base, lambda x: x["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(base).alias("base_labels"), joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes at each step of every order, per source."""
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
