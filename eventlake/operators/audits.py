@@ -19,7 +19,7 @@ from eventlake.functions.timestamps import (
     parse_event_time,
     utc_date,
 )
-from eventlake.operators.clean import accepted_events, is_accepted
+from eventlake.operators.clean import accepted_events, is_accepted, line_digest
 from eventlake.operators.dimension import unknown_types
 from eventlake.operators.hourly import hourly_counts, publishable
 
@@ -63,10 +63,9 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     and largest digest of an id aggregate partially, so even a very frequent id
     never gathers its rows in one place.
     """
-    content = F.to_json(F.struct(*[c for c in raw.columns if c != "source_file"]), {"ignoreNullFields": "false"})
     return (
         _parsed(raw).where(F.col("id").isNotNull())
-        .select("id", "source_file", F.unhex(F.sha2(content, 256)).alias("digest"))
+        .select("id", "source_file", line_digest(raw).alias("digest"))
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -95,41 +95,24 @@ def in_file_days(raw: DataFrame, start: dt.date | str, end: dt.date | str) -> Da
     )
 
 
-def classify(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
-    """Typed event columns plus what the refusal path needs, in one projection.
-
-    Adds ``source_file``, ``raw_created_at``, ``file_date`` and ``reason``
-    (null for accepted rows) next to the silver columns.  Jobs that write both
-    the events and the quarantine persist this narrow projection and split it,
-    so the raw feed is scanned once.  Without a persist in between, a filter on
-    ``reason`` is pushed below this projection and classifies again; for one
-    output alone ``accepted_events`` or ``refused_rows`` is the cheaper path.
-    """
-    event_time = parse_event_time("created_at")
-    return raw.select(
-        *_silver_select(event_time, bot_suffix),
-        F.col("source_file"),
-        F.col("created_at").alias("raw_created_at"),
-        file_date("source_file").alias("file_date"),
-        refusal_reason(event_time).alias("reason"),
-    )
+def in_file_dates(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Raw rows of the files dated one of ``days``."""
+    if not days:
+        return raw.where(F.lit(False))
+    return in_file_days(raw, min(days), max(days)).where(file_date("source_file").isin(days))
 
 
-def accepted_from(classified: DataFrame) -> DataFrame:
-    """Silver rows of a classified frame."""
-    return classified.where(F.col("reason").isNull()).select(*SILVER_COLUMNS)
+def accepted_by_day(raw: DataFrame) -> DataFrame:
+    """Number of ``accepted`` and ``refused`` raw rows per date of their file."""
+    ok = F.coalesce(is_accepted(parse_event_time("created_at")), F.lit(False))
+    return raw.groupBy(file_date("source_file").alias("file_date")).agg(
+        F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("refused"))
 
 
-def refused_from(classified: DataFrame) -> DataFrame:
-    """Quarantine rows of a classified frame: the raw text of id and time, and the reason."""
-    parsed = F.col("reason") != F.lit(CORRUPT_JSON)
-    return classified.where(F.col("reason").isNotNull()).select(
-        "source_file",
-        F.when(parsed, F.col("id")).alias("id"),
-        F.when(parsed, F.col("raw_created_at")).alias("created_at"),
-        "reason",
-        "file_date",
-    )
+def line_digest(raw: DataFrame) -> Column:
+    """256 bits that stand for a line's content: every column but the file it came in, nulls included."""
+    content = F.struct(*[c for c in raw.columns if c != "source_file"])
+    return F.unhex(F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256))
 
 
 def accepted_events(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
@@ -138,8 +121,15 @@ def accepted_events(raw: DataFrame, bot_suffix: str = BOT_SUFFIX) -> DataFrame:
     return raw.where(is_accepted(event_time)).select(*_silver_select(event_time, bot_suffix))
 
 
-def refused_rows(raw: DataFrame) -> DataFrame:
-    """Every refused raw row with its reason and file date."""
+def misfiled_events(raw: DataFrame) -> DataFrame:
+    """Typed events of well-formed lines in another day's file, with ``source_file`` and the digest of the ``line``."""
+    event_time = parse_event_time("created_at")
+    misfiled = F.coalesce(refusal_reason(event_time) == WRONG_DAY, F.lit(False))
+    return raw.where(misfiled).select(*_silver_select(event_time, BOT_SUFFIX), "source_file", line_digest(raw).alias("line"))
+
+
+def refused_rows(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Every refused raw row with its reason and file date, and ``extra`` columns of it."""
     event_time = parse_event_time("created_at")
     reason = refusal_reason(event_time)
     parsed = F.col("corrupt_record").isNull()
@@ -150,6 +140,7 @@ def refused_rows(raw: DataFrame) -> DataFrame:
         F.when(parsed, F.col("created_at")).alias("created_at"),
         reason.alias("reason"),
         file_date("source_file").alias("file_date"),
+        *extra,
     )
 
 

@@ -7,6 +7,8 @@ Layers live under one lake root::
     <root>/gold        hourly counts, partitioned by date
     <root>/served      the served fact table, partitioned by date
     <root>/withheld    hourly rows a load could not publish (null event type), by date
+    <root>/replayed    events found in another day's file (see ``replay``), by date
+    <root>/archive     raw rows as Parquet, by file date, when the feed is landed JSON
 
 Silver and quarantine replace the date partitions of the range; gold, served and
 withheld are published whole, in one step each.  So rerunning a range
@@ -14,10 +16,9 @@ withheld are published whole, in one step each.  So rerunning a range
 range run equals the union of its single-day runs: a raw row is accepted only
 when its event date is its file's date, so the days never overlap.
 
-The raw feed is scanned once per clean run: the narrow classified projection
-(no payloads) is persisted and split into events and quarantine.  A one-day run
-over the hourly files writes one file per input file and needs no shuffle; a
-multi-day run regroups rows by day before writing (see ``clean_job``).
+A clean run scans the raw rows three times, each time for a few narrow columns and
+never for payloads: to count, to write the events and to write the quarantine.
+Nothing is cached, so a backfill needs no memory in proportion to its range.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,20 +35,23 @@ from pyspark.sql import functions as F
 from eventlake import schemas
 from eventlake.functions.bots import BOT_SUFFIX
 from eventlake.operators import checks, landing
-from eventlake.operators.clean import (
-    accepted_events,
-    accepted_from,
-    classify,
-    in_file_days,
-    refused_from,
-)
+from eventlake.operators.clean import accepted_by_day, accepted_events, in_file_dates, in_file_days, refused_rows
 from eventlake.operators.hourly import hourly_counts, publishable, withheld
 from eventlake.operators.reports import daily_category_totals, weekend_change, weekpart_average
 from eventlake.plans.settings import FEED_END, FEED_START
 from eventlake.session import configure, new_run_dir
 from eventlake.sources import tables
 from eventlake.sources.feed_files import day_range
-from eventlake.sources.lake import empty_days, outside, publish, read_days, stored_at, write_days
+from eventlake.sources.lake import (
+    dated,
+    empty_days,
+    outside,
+    publish,
+    read_days,
+    replace_days,
+    stored_at,
+    stored_days,
+)
 from eventlake.plans import sql_fragments as q
 
 log = logging.getLogger(__name__)
@@ -86,6 +91,14 @@ class Lake:
     def withheld(self) -> str:
         return f"{self.root}/withheld"
 
+    @property
+    def replayed(self) -> str:
+        return f"{self.root}/replayed"
+
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive"
+
 
 @dataclass
 class CleanReport:
@@ -103,57 +116,57 @@ class LoadReport:
     emptied_days: list[dt.date] = field(default_factory=list)
 
 
-def _missing_days(spark: SparkSession, present: DataFrame, start, end) -> list[dt.date]:
-    """Days of the range absent from ``present`` (a frame with a ``date`` column).
-
-    Only the distinct dates (at most one per day of the range) reach Spark's driver.
-    """
-    have = {r["date"] for r in present.select("date").distinct().collect()}
-    return [d for d in day_range(start, end) if d not in have]
-
-
 def clean_job(raw: DataFrame, lake: Lake, start, end, bot_suffix: str = BOT_SUFFIX,
               require_every_day: bool = False) -> CleanReport:
-    """Clean the raw rows of the files dated ``start`` to ``end`` into silver and quarantine.
+    """Clean the raw rows of the files dated ``start`` to ``end`` into silver and quarantine."""
+    return clean_days(raw, lake, day_range(start, end), bot_suffix, require_every_day)
+
 
-    With ``require_every_day`` the job raises ``MissingDaysError`` before
-    writing anything when a day of the range has no accepted row, so an empty
-    day can never leave a stale partition behind.
+def clean_days(raw: DataFrame, lake: Lake, days: list[dt.date], bot_suffix: str = BOT_SUFFIX,
+               require_every_day: bool = False) -> CleanReport:
+    """Clean the raw rows of the files dated ``days`` into silver and quarantine.
+
+    Afterwards these days hold exactly what their own files give: days left without
+    events or refused rows are emptied, and events replayed from other files are taken
+    back (replay them again).  With ``require_every_day`` the job raises
+    ``MissingDaysError`` before writing anything when a day has no accepted row.
     """
     spark = raw.sparkSession
     configure(spark)
-    classified = classify(in_file_days(raw, start, end), bot_suffix).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        accepted = accepted_from(classified)
-        if require_every_day:
-            missing = _missing_days(spark, accepted, start, end)
-            if missing:
-                raise MissingDaysError(f"no accepted feed rows for {missing}")
-        refused = refused_from(classified)
-        # A backfill's input tasks each hold many days; without regrouping every
-        # task would write a file into every day.  The rebalance hint groups rows
-        # by day while adaptive execution splits large days and merges small ones.
-        accepted = accepted.hint("rebalance", "date")
-        refused = refused.hint("rebalance", "file_date")
-        before = read_days(spark, lake.quarantine, refused.schema, start, end, "file_date")
-        held = {r["file_date"] for r in before.select("file_date").distinct().collect()}
-        stale = held - {r["file_date"] for r in refused.select("file_date").distinct().collect()}
-        n_accepted = write_days(accepted, lake.silver, "date")
-        n_rejected = write_days(refused, lake.quarantine, "file_date")
-        # Days whose files were corrected may have no refused row any more.
-        empty_days(spark, lake.quarantine, refused.schema, sorted(stale), "file_date")
-    finally:
-        classified.unpersist()
-    report = CleanReport(raw=n_accepted + n_rejected, accepted=n_accepted, rejected=n_rejected)
-    log.info("clean %s..%s: %s", start, end, report)
+    rows = in_file_dates(raw, days)
+    # At most one row per day reaches Spark's driver.
+    counts = {r["file_date"]: r for r in accepted_by_day(rows).collect()}
+    n_accepted = {d: counts[d]["accepted"] if d in counts else 0 for d in days}
+    n_refused = {d: counts[d]["refused"] if d in counts else 0 for d in days}
+    missing = [d for d in days if not n_accepted[d]]
+    if require_every_day and missing:
+        raise MissingDaysError(f"no accepted feed rows for {missing}")
+    events, refused = accepted_events(rows, bot_suffix), refused_rows(rows)
+    # A backfill's input tasks each hold many days; without regrouping every
+    # task would write a file into every day.  The rebalance hint groups rows
+    # by day while adaptive execution splits large days and merges small ones.
+    if len(days) > 1:
+        events, refused = events.hint("rebalance", "date"), refused.hint("rebalance", "file_date")
+    replace_days(events, lake.silver, schemas.SILVER, missing)
+    replace_days(refused, lake.quarantine, schemas.REJECT, [d for d in days if not n_refused[d]], "file_date")
+    empty_days(spark, lake.replayed, schemas.REPLAYED, stored_days(spark, lake.replayed, days))
+    accepted, rejected = sum(n_accepted.values()), sum(n_refused.values())
+    report = CleanReport(raw=accepted + rejected, accepted=accepted, rejected=rejected)
+    log.info("clean %s..%s: %s", days[0] if days else None, days[-1] if days else None, report)
     return report
 
 
-def _replace(new: DataFrame, path: str, schema, start, end) -> int:
-    """Publish a small table with the days of the range replaced by ``new``; returns the new rows."""
-    kept = outside(read_days(new.sparkSession, path, schema), start, end)
+def stored_events(spark: SparkSession, lake: Lake, days: list[dt.date]) -> DataFrame:
+    """Events of ``days``: those of their own files and those replayed from other files."""
+    names = [f.name for f in schemas.SILVER.fields]
+    return reduce(DataFrame.unionByName, (
+        dated(read_days(spark, path, schema), days).select(names)
+        for path, schema in ((lake.silver, schemas.SILVER), (lake.replayed, schemas.REPLAYED))))
+
+
+def _replace(new: DataFrame, path: str, schema, days: list[dt.date]) -> int:
+    """Publish a small table with the rows of ``days`` replaced by ``new``; returns the new rows."""
+    kept = outside(read_days(new.sparkSession, path, schema), days)
     names = [f.name for f in schema.fields]
     written = Observation()
     publish(kept.select(names).unionByName(new.select(names).observe(written, F.count(F.lit(1)).alias("rows"))), path)
@@ -161,19 +174,25 @@ def _replace(new: DataFrame, path: str, schema, start, end) -> int:
 
 
 def aggregate_job(events: DataFrame, lake: Lake, start, end) -> int:
-    """Roll the events of ``start`` to ``end`` up into hourly counts; returns the rows written.
+    """Roll the events of ``start`` to ``end`` up into hourly counts; returns the rows written."""
+    return replace_counts(events, lake, day_range(start, end))
+
+
+def replace_counts(events: DataFrame, lake: Lake, days: list[dt.date]) -> int:
+    """Replace all gold rows of ``days`` with the hourly counts of ``events``, in one step.
 
-    They replace all gold rows of these days in one step, also of days that have
-    no events any more.  Gold is small: at most hours x types x 2 rows a day.
+    Days that have no events any more keep no rows.  Gold is small: at most
+    hours x types x 2 rows a day.
     """
-    n = _replace(hourly_counts(events), lake.gold, schemas.GOLD, start, end)
+    n = _replace(hourly_counts(events), lake.gold, schemas.GOLD, days)
     log.info("gold rows written: %d", n)
     return n
 
 
 def aggregate_days(spark: SparkSession, lake: Lake, start, end) -> int:
-    """The aggregate job over the silver days ``start`` to ``end`` (partition-pruned read)."""
-    return aggregate_job(read_days(spark, lake.silver, schemas.SILVER, start, end), lake, start, end)
+    """The aggregate job over the stored events of ``start`` to ``end`` (partition-pruned read)."""
+    days = day_range(start, end)
+    return replace_counts(stored_events(spark, lake, days), lake, days)
 
 
 def import_served_snapshot(snapshot: DataFrame, lake: Lake) -> int:
@@ -185,20 +204,19 @@ def import_served_snapshot(snapshot: DataFrame, lake: Lake) -> int:
     return publish(snapshot.select(*[f.name for f in schemas.FACT.fields]), lake.served)
 
 
-def _in_range(counts: DataFrame, start, end) -> DataFrame:
-    """Rows dated in the range, plus rows without a date (which the checks must see)."""
-    d = F.col("date")
-    return counts.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")) | d.isNull())
+def _of_days(counts: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows of ``days``, plus rows without a date (which the checks must see)."""
+    return counts.where(F.col("date").isin(days) | F.col("date").isNull())
 
 
-def check_new_rows(counts: DataFrame, start, end) -> LoadReport:
+def check_new_rows(counts: DataFrame, days: list[dt.date], require_every_day: bool = True) -> LoadReport:
     """Check new hourly rows before a load, in one aggregation over at most one row per day.
 
     Raises ``ConstraintError`` for nulls no load can fix (anything but the event
-    type, whose rows are withheld) and ``MissingDaysError`` when a day of the
-    range has no hourly row at all, i.e. no accepted feed row.  Days whose rows
-    are all withheld are returned in ``LoadReport.emptied_days``: the load
-    leaves them without rows.
+    type, whose rows are withheld) and, with ``require_every_day``, ``MissingDaysError``
+    when a day has no hourly row at all, i.e. no accepted feed row.  Days without
+    rows to publish are returned in ``LoadReport.emptied_days``: the load leaves
+    them without rows.
     """
     nulls = {c: F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in checks.FACT_NOT_NULL}
     per_day = counts.groupBy("date").agg(
@@ -208,42 +226,47 @@ def check_new_rows(counts: DataFrame, start, end) -> LoadReport:
     fatal = {k: v for k, v in rules.items() if v and k != "null_event_type"}
     if fatal:
         raise ConstraintError(f"new rows break not-null rules: {fatal}")
-    have = {r["date"] for r in per_day}
-    missing = [d for d in day_range(start, end) if d not in have]
-    if missing:
+    n_publishable = {r["date"]: r["_publishable"] for r in per_day}
+    missing = [d for d in days if d not in n_publishable]
+    if require_every_day and missing:
         raise MissingDaysError(f"no accepted feed rows for {missing}")
     n_withheld = rules["null_event_type"]
     if n_withheld:
         log.warning("withheld %d hourly rows with a null event type", n_withheld)
-    emptied = sorted(r["date"] for r in per_day if r["_publishable"] == 0)
     return LoadReport(inserted=0, deleted=0, withheld=n_withheld, withheld_by_rule=rules,
-                      emptied_days=emptied)
+                      emptied_days=[d for d in days if not n_publishable.get(d)])
 
 
 def load_replace_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
-    """Replace the served rows of ``start`` to ``end`` with ``counts``, all in one step.
+    """Replace the served rows of ``start`` to ``end`` with ``counts``, all in one step."""
+    return load_days(counts, lake, day_range(start, end))
+
+
+def load_days(counts: DataFrame, lake: Lake, days: list[dt.date], require_every_day: bool = True) -> LoadReport:
+    """Replace the served rows of ``days`` with ``counts``, all in one step.
 
     The checks run first and a failed check changes nothing.  Then the whole table
-    is written as a new version without the range's old rows and with the new ones:
-    readers see either all old rows or all new ones, and a stop changes nothing.
-    Withheld rows are replaced likewise.  The new counts are small (one row per hour, type and bot flag) and are persisted, so
-    the checks and the writes share one computation of them.
+    is written as a new version without the old rows of these days and with the new
+    ones: readers see either all old rows or all new ones, and a stop changes nothing.
+    Withheld rows are replaced likewise.  The new counts are small (one row per hour,
+    type and bot flag) and are persisted, so the checks and the writes share one
+    computation of them.
     """
     spark = counts.sparkSession
     configure(spark)
     # Persist before filtering: a filter on the derived date would otherwise be
     # pushed below the aggregation and re-evaluated on every raw row.
     cached = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = _in_range(cached, start, end)
+    counts = _of_days(cached, days)
     try:
-        report = check_new_rows(counts, start, end)
+        report = check_new_rows(counts, days, require_every_day)
         if report.withheld or stored_at(spark, lake.withheld):
-            _replace(withheld(counts), lake.withheld, schemas.FACT, start, end)
-        report.deleted = read_days(spark, lake.served, schemas.FACT, start, end).count()
-        report.inserted = _replace(publishable(counts), lake.served, schemas.FACT, start, end)
+            _replace(withheld(counts), lake.withheld, schemas.FACT, days)
+        report.deleted = dated(read_days(spark, lake.served, schemas.FACT), days).count()
+        report.inserted = _replace(publishable(counts), lake.served, schemas.FACT, days)
     finally:
         cached.unpersist()
-    log.info("load %s..%s: %s", start, end, report)
+    log.info("load of %d days: %s", len(days), report)
     return report
 
 
@@ -254,10 +277,11 @@ def append_job(counts: DataFrame, lake: Lake, start, end) -> LoadReport:
     """
     configure(counts.sparkSession)
     cached = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = _in_range(cached, start, end)
+    days = day_range(start, end)
+    counts = _of_days(cached, days)
     try:
         spark = counts.sparkSession
-        n_withheld = _replace(withheld(counts), lake.withheld, schemas.FACT, start, end)
+        n_withheld = _replace(withheld(counts), lake.withheld, schemas.FACT, days)
         new = publishable(counts).select(*[f.name for f in schemas.FACT.fields])
         n = new.count()
         publish(read_days(spark, lake.served, schemas.FACT).unionByName(new), lake.served)

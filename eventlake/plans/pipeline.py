@@ -28,11 +28,11 @@ from eventlake.plans.batch import (
 )
 from eventlake.operators.hourly import publishable
 from eventlake.session import configure
-from eventlake.sources.feed_files import read_feed
+from eventlake.sources.feed_files import day_range, read_feed
 from eventlake.sources.fetch import fetch_hours
 from eventlake.sources.jdbc import JdbcTarget, jdbc_replace_days
 from eventlake.sources.landing import list_landing
-from eventlake.sources.lake import read_days
+from eventlake.sources.lake import archive_raw, read_archive, read_days
 
 log = logging.getLogger(__name__)
 
@@ -66,12 +66,14 @@ def run_pipeline(spark: SparkSession, landing_uri: str, lake_root: str, start, e
         still = [r["key"] for r in pending.orderBy("key").collect()]
         if still:
             log.warning("%d hourly files not landed: %s", len(still), still)
-    raw = read_feed(spark, landing_uri, start, end)
+    # Landed JSON is parsed once; the jobs read columns of the archive.
+    archive_raw(read_feed(spark, landing_uri, start, end), lake.archive, start, end)
+    raw = read_archive(spark, lake.archive, start, end)
     clean = clean_job(raw, lake, start, end, require_every_day=True)
     gold_rows = aggregate_days(spark, lake, start, end)
     gold = read_days(spark, lake.gold, schemas.GOLD, start, end)
     if jdbc is not None:
-        report = check_new_rows(gold, start, end)
+        report = check_new_rows(gold, day_range(start, end))
         report.deleted = jdbc_replace_days(spark, publishable(gold), jdbc, start, end)
         load = report
     else:

@@ -42,6 +42,11 @@ CLASSIFIED = f"""classified AS (
   FROM (SELECT *, {EVENT_TIME} AS event_ts, {FILE_DATE} AS file_date FROM archive_events) r
 )"""
 
+# The feed as it now stands: files delivered again replace their first delivery.
+CURRENT_FEED = """current_feed AS (
+  SELECT * FROM archive_events WHERE source_file NOT IN (SELECT source_file FROM redelivered_lines)
+  UNION ALL BY NAME SELECT * FROM redelivered_lines)"""
+
 # Accepted rows as typed events.
 ACCEPTED = f"""accepted AS (
   SELECT id, event_ts AS created_at, type AS event_type, actor.login AS actor_login,

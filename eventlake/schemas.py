@@ -67,6 +67,9 @@ SILVER = T.StructType(
     ]
 )
 
+# Events brought back from another day's file: their columns, and the digest of their line.
+REPLAYED = T.StructType([*SILVER.fields[:-1], T.StructField("line", T.BinaryType()), SILVER["date"]])
+
 # Raw rows the clean step refuses, with the first reason that applies.
 REJECT = T.StructType(
     [

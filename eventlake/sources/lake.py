@@ -102,10 +102,34 @@ def publish(df: DataFrame, path: str, partition_col: str = "date") -> int:
     return write_days(df.repartition(partition_col), version, partition_col, mode="append")
 
 
-def outside(df: DataFrame, start: dt.date | str, end: dt.date | str, partition_col: str = "date") -> DataFrame:
-    """Rows that are not dated ``start`` to ``end``."""
-    inside = F.col(partition_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    return df.where(~F.coalesce(inside, F.lit(False)))
+def dated(df: DataFrame, days: list[dt.date], partition_col: str = "date") -> DataFrame:
+    """Rows dated one of ``days``; Spark reads only these partitions."""
+    return df.where(F.col(partition_col).isin(days))
+
+
+def outside(df: DataFrame, days: list[dt.date], partition_col: str = "date") -> DataFrame:
+    """Rows that are dated none of ``days``."""
+    return df.where(~F.coalesce(F.col(partition_col).isin(days), F.lit(False)))
+
+
+def all_days(spark: SparkSession, path: str, partition_col: str = "date") -> list[dt.date]:
+    """Days that have a partition in a layer (a metadata call)."""
+    values = (p.rpartition("=")[2] for p in _matches(spark, f"{path}/{partition_col}=*"))
+    return sorted(dt.date.fromisoformat(v) for v in values if not v.startswith("__"))
+
+
+def stored_days(spark: SparkSession, path: str, days: list[dt.date], partition_col: str = "date") -> list[dt.date]:
+    """Which of ``days`` have a partition in a layer."""
+    held = set(all_days(spark, path, partition_col))
+    return [d for d in days if d in held]
+
+
+def replace_days(df: DataFrame, path: str, schema: T.StructType, without_rows: list[dt.date],
+                 partition_col: str = "date") -> int:
+    """Replace the days of a layer with ``df``, and empty those of ``without_rows``, on which it has none."""
+    n = write_days(df, path, partition_col)
+    empty_days(df.sparkSession, path, schema, stored_days(df.sparkSession, path, without_rows, partition_col), partition_col)
+    return n
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType,

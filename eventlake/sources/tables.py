@@ -71,8 +71,16 @@ def categories(spark: SparkSession, tables_dir: str) -> list[str]:
     return sorted(r["category"] for r in event_kinds(spark, tables_dir).select("category").distinct().collect())
 
 
+def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "redelivered_lines")
+
+
+def with_redelivered(first: DataFrame, again: DataFrame) -> DataFrame:
+    """Raw rows in which files delivered ``again`` take the place of their first delivery."""
+    kept = first.join(again.select("source_file").distinct(), "source_file", "left_anti")
+    return kept.select(*again.columns).unionByName(again)
+
+
 def current_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed as it now stands: files delivered again take the place of their first delivery."""
-    again = read_table(spark, tables_dir, "redelivered_lines")
-    first = archive_events(spark, tables_dir).join(again.select("source_file").distinct(), "source_file", "left_anti")
-    return first.select(*again.columns).unionByName(again)
+    """The feed as it now stands."""
+    return with_redelivered(archive_events(spark, tables_dir), redelivered_lines(spark, tables_dir))

@@ -210,3 +210,24 @@ def test_corrected_file_leaves_no_stale_quarantine(spark, odd_tables, workdir):
     assert held.count() > 0
     clean_job(raw.where(is_accepted(parse_event_time("created_at"))), lake, day, day)
     assert read_days(spark, lake.quarantine, held.schema, day, day, "file_date").count() == 0
+
+
+def test_corrected_file_leaves_no_stale_event(spark, workdir):
+    lake = Lake(workdir)
+    clean_job(_feed(spark), lake, "2025-01-14", "2025-01-15")
+    # The only file of the 14th comes again with nothing but a broken line.
+    corrected = raw_frame(spark, [raw_row("2025-01-14-9.json.gz", corrupt="{broken")])
+    report = clean_job(corrected, lake, "2025-01-14", "2025-01-14")
+    assert report.accepted == 0 and report.rejected == 1
+    assert {r["date"] for r in read_days(spark, lake.silver, schemas.SILVER).collect()} == {dt.date(2025, 1, 15)}
+
+
+def test_backfill_caches_nothing(spark, workdir, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("cached")
+
+    monkeypatch.setattr(type(_feed(spark)), "persist", refuse)
+    monkeypatch.setattr(DataFrame, "persist", refuse)
+    assert clean_job(_feed(spark), Lake(workdir), "2025-01-14", "2025-01-15").accepted == 4
