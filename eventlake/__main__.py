@@ -23,6 +23,7 @@ import inspect
 import json
 import logging
 import sys
+from contextlib import nullcontext
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
@@ -33,20 +34,27 @@ from eventlake.plans import (
     dimension_updates,
     feed_audits,
     feed_reports,
+    lake_versions,
     landing_checks,
+    people_reports,
     quarantine,
+    redelivery,
+    replay,
+    served_repair,
     served_reports,
 )
 from eventlake.plans.batch import Lake
 from eventlake.plans.pipeline import run_pipeline
 from eventlake.session import configure
 from eventlake.sources.jdbc import JdbcTarget
+from eventlake.sources.versions import held
 from eventlake.streaming.clean_stream import start_clean_stream
 from eventlake.streaming.hourly_stream import start_hourly_stream
 from eventlake.streaming.sources import feed_file_stream
 
 REPORT_MODULES = [served_reports, feed_reports, feed_audits, quarantine, landing_checks,
-                  dimension_updates, batch, continuous]
+                  dimension_updates, batch, continuous, people_reports, redelivery, replay,
+                  served_repair, lake_versions]
 
 
 def _report(name: str):
@@ -108,10 +116,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream":
         lake = Lake(args.lake.rstrip("/"))
         source = lambda: feed_file_stream(spark, args.landing, args.max_files_per_trigger)
-        # A streaming sink's log hides files that others write beside it, so streams have their own layers.
+        # Streams write folders per batch, so they have their own layers.
         own = Lake(f"{lake.root}/stream")
-        queries = start_clean_stream(source(), own.silver, own.quarantine,
-                                     f"{args.checkpoints}/clean", available_now=args.once)
+        queries = [start_clean_stream(source(), own.silver, own.quarantine,
+                                      f"{args.checkpoints}/clean", available_now=args.once)]
         queries.append(start_hourly_stream(source(), own.gold, f"{args.checkpoints}/hourly",
                                            served_path=lake.served if args.publish else None,
                                            available_now=args.once))
@@ -122,11 +130,13 @@ def main(argv: list[str] | None = None) -> int:
         params = inspect.signature(fn).parameters
         kwargs = {k: getattr(args, k) for k in ("start", "end")
                   if getattr(args, k) is not None and k in params}
-        df = fn(spark, args.tables or args.lake, **kwargs)
-        if args.output:
-            df.write.mode("overwrite").parquet(args.output)
-        else:
-            df.show(100, truncate=False)
+        # A stream may publish and clean up while the report runs.
+        with held(spark, f"{args.lake.rstrip('/')}/served") if args.lake else nullcontext():
+            df = fn(spark, args.tables or args.lake, **kwargs)
+            if args.output:
+                df.write.mode("overwrite").parquet(args.output)
+            else:
+                df.show(100, truncate=False)
     return 0
 
 

@@ -134,6 +134,29 @@ def hour_of_day_profile(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_variation(daily: DataFrame) -> DataFrame:
+    """Mean daily total per category, part of the week and calendar month, against earlier months.
+
+    The changes, in whole percent rounded half to even, compare with the month before
+    and the same month of the year before; null where that month is absent or 0.
+    """
+    key = ["category", "part_of_week", "month"]
+    months = daily.groupBy("category", part_of_week("date").alias("part_of_week"), F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"), _rounded_mean("daily_events").alias("avg_events_per_day"))
+
+    def earlier(n: int, name: str) -> DataFrame:
+        return months.select("category", "part_of_week", F.add_months("month", n).alias("month"),
+                             F.col("avg_events_per_day").alias(name))
+
+    def change(name: str) -> F.Column:
+        now, then = F.col("avg_events_per_day"), F.col(name)
+        return F.when(then != 0, F.bround(F.lit(100.0) * (now - then) / then, 0)).cast("bigint")
+
+    return (months.join(earlier(1, "month_before"), key, "left").join(earlier(12, "year_before"), key, "left")
+            .select(*key, "n_days", "avg_events_per_day", change("month_before").alias("pct_month_before"),
+                    change("year_before").alias("pct_year_before")))
+
+
 def label_totals(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """All-time non-bot events per display label, largest first; equal labels merge."""
     per_type = non_bot(fact).groupBy("event_type").agg(F.sum("event_count").alias("events"))

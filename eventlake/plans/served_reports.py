@@ -59,6 +59,11 @@ def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hour_of_day_profile(*_fact_dim(spark, tables_dir))
 
 
+def seasonal_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity by month, with the change from the month and the year before."""
+    return reports.seasonal_variation(daily_category_totals(spark, tables_dir))
+
+
 def label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time non-bot served events per display label, largest first."""
     return reports.label_totals(*_fact_dim(spark, tables_dir))
@@ -122,3 +127,15 @@ hourly AS (
 SELECT category, CASE WHEN isodow(date) >= 6 THEN 'weekend' ELSE 'weekday' END AS part_of_week,
        hour, CAST(round(avg(events)) AS BIGINT) AS avg_events
 FROM hourly GROUP BY ALL ORDER BY category, part_of_week, hour"""
+
+SEASONAL_VARIATION_SQL = f"""WITH {q.FACT}, {q.daily_totals('fact')},
+months AS (SELECT category, CASE WHEN isodow(date) >= 6 THEN 'weekend' ELSE 'weekday' END AS part_of_week,
+                  CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_days,
+                  CAST(round(avg(daily_events)) AS BIGINT) AS a
+           FROM daily GROUP BY ALL)
+SELECT n.category, n.part_of_week, n.month, n.n_days, n.a AS avg_events_per_day,
+       CAST(round_even(100.0 * (n.a - m.a) / nullif(m.a, 0), 0) AS BIGINT) AS pct_month_before,
+       CAST(round_even(100.0 * (n.a - y.a) / nullif(y.a, 0), 0) AS BIGINT) AS pct_year_before
+FROM months n
+LEFT JOIN months m ON m.category = n.category AND m.part_of_week = n.part_of_week AND m.month = n.month - INTERVAL 1 MONTH
+LEFT JOIN months y ON y.category = n.category AND y.part_of_week = n.part_of_week AND y.month = n.month - INTERVAL 1 YEAR"""

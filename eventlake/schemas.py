@@ -122,6 +122,25 @@ LANDING_OBJECT = T.StructType(
     ]
 )
 
+# Stored versions of the served table; without ``committed_at`` the write hasn't ended.
+TABLE_VERSION = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("size_bytes", T.LongType()),
+    ]
+)
+
+# Holds on versions; without ``held_until`` they last until released.
+VERSION_HOLD = T.StructType(
+    [
+        T.StructField("hold_id", T.LongType()),
+        T.StructField("version_id", T.LongType()),
+        T.StructField("holder", T.StringType()),
+        T.StructField("held_until", T.TimestampType()),
+    ]
+)
+
 # Expected hourly files.
 MANIFEST = T.StructType(
     [

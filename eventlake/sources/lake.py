@@ -7,7 +7,7 @@ date range that Spark turns into partition filters.
 Small tables that readers must never see half changed (gold, served) are written
 whole with ``publish``: each write is a new version folder, and readers take the
 newest one that Spark has marked complete.  A write that stops leaves the table as
-it was.  Older versions stay until whoever runs the lake deletes them.
+it was.  Older versions stay until somebody deletes them (see ``versions``).
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[str]:
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that a Hadoop glob matches, in order."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(str(s.getPath().toString()) for s in fs.globStatus(hpath) or [])
@@ -78,7 +79,7 @@ def _matches(spark: SparkSession, pattern: str) -> list[str]:
 
 def stored_at(spark: SparkSession, path: str) -> str | None:
     """The folder that holds a table's rows now: its newest complete version, or ``path`` itself."""
-    complete = _matches(spark, f"{path}/version-*/_SUCCESS")
+    complete = matches(spark, f"{path}/version-*/_SUCCESS")
     if complete:
         return complete[-1].rpartition("/")[0]
     if not glob_matches(spark, f"{path}/version-*"):
@@ -89,16 +90,19 @@ def stored_at(spark: SparkSession, path: str) -> str | None:
 
 def next_version(spark: SparkSession, path: str) -> str:
     """A new folder for the next version of a table."""
-    last = max((int(p.rpartition("/version-")[2].split("-")[0]) for p in _matches(spark, f"{path}/version-*")), default=0)
+    last = max((int(p.rpartition("/version-")[2].split("-")[0]) for p in matches(spark, f"{path}/version-*")), default=0)
     return f"{path}/version-{last + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, path: str, partition_col: str = "date") -> int:
+def publish(df: DataFrame, path: str, partition_col: str = "date", made: list[str] | None = None) -> int:
     """Make ``df`` the whole content of a small table in one step; returns its rows.
 
-    ``df`` may read the table's present version.  One writer at a time.
+    ``df`` may read the table's present version.  One writer at a time.  The new
+    version's folder is added to ``made``, for ``versions.clean_up``.
     """
     version = next_version(df.sparkSession, path)
+    if made is not None:
+        made.append(version)
     return write_days(df.repartition(partition_col), version, partition_col, mode="append")
 
 
@@ -114,7 +118,7 @@ def outside(df: DataFrame, days: list[dt.date], partition_col: str = "date") ->
 
 def all_days(spark: SparkSession, path: str, partition_col: str = "date") -> list[dt.date]:
     """Days that have a partition in a layer (a metadata call)."""
-    values = (p.rpartition("=")[2] for p in _matches(spark, f"{path}/{partition_col}=*"))
+    values = (p.rpartition("=")[2] for p in matches(spark, f"{path}/{partition_col}=*"))
     return sorted(dt.date.fromisoformat(v) for v in values if not v.startswith("__"))
 
 
@@ -148,7 +152,7 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
         df = df.where(F.col(partition_col) >= F.lit(start).cast("date"))
     if end is not None:
         df = df.where(F.col(partition_col) <= F.lit(end).cast("date"))
-    return df
+    return df.select(schema.fieldNames())  # without the batch folders of a stream
 
 
 def empty_days(spark: SparkSession, path: str, schema: T.StructType, days: list[dt.date],

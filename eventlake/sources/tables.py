@@ -25,6 +25,8 @@ SCHEMAS = {
     "event_kind_updates": schemas.DIM_UPDATE,
     "bronze_objects": schemas.LANDING_OBJECT,
     "redelivered_lines": schemas.RAW,
+    "served_versions": schemas.TABLE_VERSION,
+    "version_holds": schemas.VERSION_HOLD,
 }
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["archive_events", "fact_event_counts", "event_kinds", "event_kind_updates",
-          "bronze_objects", "redelivered_lines"]
+          "bronze_objects", "redelivered_lines", "served_versions", "version_holds"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
