@@ -77,3 +77,24 @@ def mix64(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
+
+
+class Parts:
+    """The parts of texts by their ids, kept within a task so that a text in many pairs is split once.
+
+    ``split`` takes a string column and returns the parts of each text.  When more than
+    ``limit`` parts are kept, all are dropped and collected anew.
+    """
+
+    def __init__(self, split: Callable[[pa.Array], list], size: Callable[[object], int], limit: int = 4_000_000):
+        self.split, self.size, self.limit, self.kept, self.n = split, size, limit, {}, 0
+
+    def of(self, ids: list, texts: pa.Array) -> list:
+        if self.n > self.limit:
+            self.kept, self.n = {}, 0
+        new = {key: row for row, key in enumerate(ids) if key not in self.kept}
+        if new:
+            for key, part in zip(new, self.split(texts.take(pa.array(list(new.values()))))):
+                self.kept[key] = part
+                self.n += self.size(part)
+        return [self.kept[key] for key in ids]

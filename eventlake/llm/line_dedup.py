@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import byte_slices, code_points, join_checked, let, store
+from eventlake.llm.common import Parts, code_points, join_checked, let, store
 from eventlake.llm.links import similar_groups
-from eventlake.llm.near_dedup import band_keys
+from eventlake.llm.near_dedup import NARROW_COMPONENTS, agreeing, band_keys, narrow_keys, with_keys
 
 SHINGLE = 7
 SIMILARITY = 0.8
@@ -35,8 +35,8 @@ def shingles(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(len(line))}
 
 
-def signatures(lines: pa.Array) -> np.ndarray:
-    """MinHash signatures of non-empty lines, one row each."""
+def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of the shingles of non-empty lines, one after the other, and how many each line has."""
     chars, bounds = code_points(lines)
     lengths, row = np.diff(bounds), np.arange(len(lines))
     # Zeros between lines, so that the last shingles of a line hold nothing of the next.
@@ -52,6 +52,13 @@ def signatures(lines: pa.Array) -> np.ndarray:
     h = (h ^ (h >> np.uint32(15))) * np.uint32(0x9E3779B1)
     h ^= h >> np.uint32(13)
     h *= np.uint32(0x85EBCA6B)
+    return h, lengths
+
+
+def signatures(lines: pa.Array) -> np.ndarray:
+    """MinHash signatures of non-empty lines, one row each."""
+    h, lengths = shingle_hashes(lines)
+    row = np.arange(len(lines))
     bins, none = len(_LENDERS), np.uint32(0xFFFFFFFF)
     least = np.full(len(lines) * bins, none)
     np.minimum.at(least, np.repeat(row * bins, lengths) + (h.astype(np.int64) * bins >> 32), h)
@@ -65,6 +72,18 @@ def signatures(lines: pa.Array) -> np.ndarray:
     return found
 
 
+def fresh_signatures(lines: pa.Array) -> np.ndarray:
+    """MinHash signatures of non-empty lines with a hash function of their own for each component."""
+    h, lengths = shingle_hashes(lines)
+    first = np.cumsum(lengths) - lengths
+    factors = np.random.default_rng(13).integers(0, 2**32, (2, NARROW_COMPONENTS), np.uint32)
+    found = np.empty((len(lines), NARROW_COMPONENTS), np.uint64)
+    for i, (a, b) in enumerate(factors.T):
+        x = (h ^ b) * (a | np.uint32(1))
+        found[:, i] = np.minimum.reduceat((x ^ (x >> np.uint32(16))) * np.uint32(0x7FEB352D), first)
+    return found
+
+
 def _document() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -77,21 +96,14 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
 
 def _signed(docs: DataFrame) -> DataFrame:
     """Hash ``id`` and band ``keys`` of every non-empty line."""
+    return with_keys(_lines(docs), signatures, lambda found: band_keys(found, BANDS), 1 << 17)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = 0
-            for part in byte_slices(batch.column("text"), 1 << 17):
-                keys = band_keys(signatures(part), BANDS)
-                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
-                yield pa.record_batch([batch.column("id").slice(start, len(part)), lists], ["id", "keys"])
-                start += len(part)
-
-    return _lines(docs).select("id", "text").mapInArrow(sign, "id long, keys array<long>")
 
+def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY, every_pair: bool = False) -> DataFrame:
+    """Per document (``doc``) that loses lines: ``dropped``, the numbers of these lines from 0.
 
-def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Per document (``doc``) that loses lines: ``dropped``, the numbers of these lines from 0."""
+    With ``every_pair`` crowded buckets are not made narrower but compared as a whole.
+    """
     distinct = store(_signed(docs).groupBy("id").agg(F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n")), "lines-distinct")
     texts = None
 
@@ -108,15 +120,18 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         return store(found.groupBy("id").agg(F.first("text").alias("text")), "lines-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(lambda lines: [shingles(line) for line in lines.to_pylist()], len)
         for batch in batches:
             close = []
-            for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                a, b = shingles(x), shingles(y)
+            for a, b in zip(*(parts.of(batch.column(i).to_pylist(), batch.column(f"text_{i}")) for i in "ab")):
                 both = len(a & b)
                 close.append(both >= threshold * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    groups = similar_groups(distinct.select("id", "keys"), similar)
+    def narrower(ids: DataFrame) -> DataFrame:
+        return with_keys(join_checked(texts, ids, "id", "left_semi"), fresh_signatures, narrow_keys, 1 << 17, sketched=True)
+
+    groups = similar_groups(distinct.select("id", "keys"), similar, None if every_pair else narrower, agreeing(threshold))
     # Only lines that occur again, or resemble others, need their places.
     own = distinct.where("n > 1").select("id").unionByName(groups.select(F.col("root").alias("id")))
     repeated = store(groups.unionByName(own.withColumn("root", F.col("id"))).groupBy("id").agg(F.min("root").alias("root")),

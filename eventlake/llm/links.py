@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,44 +13,122 @@ from eventlake.llm.common import join_checked, store
 
 #: Members of a large bucket whose comparisons one task makes.
 SHARE = 256
+#: Members of a bucket whose sketches one task compares with each other.
+BLOCK = 2048
+#: In a bucket with more members outside its largest group than this, only those that also share a narrower bucket are compared.
+FEW = 8
 
 
-def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                   narrower: Callable[[DataFrame], DataFrame] | None = None, agreeing: int = 0) -> DataFrame:
     """``id`` and ``root`` (smallest id of its group) of items linked to others, but for the roots.
 
-    ``items`` has distinct ``id`` and the ``keys`` of its buckets.  The groups are those
-    that comparing all pairs of every bucket would give.  First the members of a bucket
-    are compared with the smallest, which gathers most copies at a cost in proportion
-    to their number.  Then each member meets those of its bucket that are in other
-    groups, as likeness to one member says nothing of likeness to the others.
+    ``items`` has distinct ``id`` and the ``keys`` of its buckets.  First the members of a
+    bucket are compared with the smallest, which gathers most copies at a cost in
+    proportion to their number.  Then each member meets those of its bucket that are in
+    other groups, as likeness to one member says nothing of likeness to the others.
+
+    A crowded bucket can hold very many items that are somewhat alike, but not enough.  Its
+    members are dealt into narrower buckets by ``narrower``, which takes a table of ``id``
+    and returns ``id``, ``keys`` from fresh hashes and a ``sketch``; the same two steps follow
+    there, but ``verify`` gets only pairs with at least ``agreeing`` equal bytes in their
+    sketches.  Without ``narrower`` it gets every pair of every bucket.
 
     ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar.
-    All items of later pairs are in the pairs of the first call.
+    All items of later pairs, and those given to ``narrower``, are in the pairs of the first call.
     """
-    members = items.select("id", F.explode("keys").alias("key"))
-    pivots = members.groupBy("key").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = store(join_checked(members, store(pivots.drop("n"), "links-pivots"), "key", "inner", 32), "links-met")
-    links = store(verify(met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()),
-                  "links-similar")
+    met = _shared(items)
+    links = store(verify(_with_pivots(met)), "links-similar")
     groups = connected(links)
-    pairs = _apart(met.select("key", "id"), groups)
-    if pairs is None:
+    apart = _apart(met, groups)
+    if apart is None:
         return groups
-    return connected(links.unionByName(store(verify(pairs), "links-similar")))
+    crowded = F.col("outside") > (FEW if narrower else float("inf"))
+    links = links.unionByName(store(verify(_between_groups(apart.where(~crowded))), "links-similar"))
+    many = store(apart.where(crowded).select("id").distinct(), "links-crowded")
+    if many.isEmpty():
+        return connected(links)
+    dealt = store(narrower(many), "links-narrower")
+    narrow = _shared(dealt)
+    groups = connected(links)
+    links = links.unionByName(store(verify(_with_pivots(_still_apart(narrow, groups))), "links-similar"))
+    groups = connected(links)
+    apart = _apart(narrow, groups)
+    if apart is None:
+        return groups
+    likely = store(_agreeing_pairs(apart, dealt.select("id", "sketch"), agreeing), "links-likely")
+    return connected(links.unionByName(store(verify(likely), "links-similar")))
 
 
-def _apart(members: DataFrame, groups: DataFrame) -> DataFrame | None:
-    """Distinct pairs (``a`` < ``b``) of bucket members in different groups; None if no bucket has any.
+def _agreeing_pairs(rows: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of bucket members in different groups whose sketches agree.
 
-    Every such pair has a member outside the bucket's largest group, so only these look for partners.
+    A task compares the members of one bucket, or those of two blocks of a large one.
     """
-    placed = join_checked(members, groups, "id", "left", 64).withColumn("root", F.coalesce("root", "id"))
+    kind = rows.schema["id"].dataType.simpleString()
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = (join_checked(rows.select("key", "id", "root", "n"), sketches, "id", "inner", 512)
+             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "root", "sketch"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, block = table.column("id"), table.column("block").to_numpy()
+        roots = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)[1]
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
+        two = table.column("low")[0] != table.column("high")[0]
+        first, second = [], []
+        for i in range(len(table) - 1):
+            others = np.flatnonzero((roots[i + 1:] != roots[i]) & ((block[i + 1:] != block[i]) | (not two))) + i + 1
+            others = others[(sketch[others] == sketch[i]).sum(axis=1) >= agreeing]
+            first.append(np.full(len(others), i))
+            second.append(others)
+        at = [np.concatenate(v) if v else np.zeros(0, np.int64) for v in (first, second)]
+        return pa.table({"x": ids.take(at[0]), "y": ids.take(at[1])})
+
+    pairs = dealt.groupBy("key", "low", "high").applyInArrow(compare, f"x {kind}, y {kind}")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _shared(items: DataFrame) -> DataFrame:
+    """``key``, ``id`` and smallest member (``pivot``) of every bucket with two members or more."""
+    members = items.select("id", F.explode("keys").alias("key"))
+    pivots = members.groupBy("key").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return store(join_checked(members, store(pivots.drop("n"), "links-pivots"), "key", "inner", 32), "links-met")
+
+
+def _with_pivots(met: DataFrame) -> DataFrame:
+    return met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return join_checked(members, groups, "id", "left", 64).withColumn("root", F.coalesce("root", "id"))
+
+
+def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members that are not in their pivot's group yet."""
+    roots = groups.select(F.col("id").alias("pivot"), F.col("root").alias("pivot_root"))
+    return (join_checked(_placed(met, groups), roots, "pivot", "left", 64)
+            .where(F.col("root") != F.coalesce("pivot_root", "pivot")).select("key", "id", "pivot"))
+
+
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """Members of buckets that hold several groups, with the bucket's largest group (``main``) and how
+    many members are ``outside`` it; None if there is no such bucket."""
+    placed = _placed(met.select("key", "id"), groups)
     mixed = store(placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-                  .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"))
-                  .where("groups > 1").select("key", "main", F.ceil(F.col("n") / SHARE).alias("shares")), "links-mixed")
-    if mixed.isEmpty():
-        return None
-    rows = store(join_checked(placed, mixed, "key", "inner", 64), "links-apart")
+                  .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("n > most")
+                  .select("key", "main", "n", F.ceil(F.col("n") / SHARE).alias("shares"), (F.col("n") - F.col("most")).alias("outside")),
+                  "links-mixed")
+    return None if mixed.isEmpty() else store(join_checked(placed, mixed, "key", "inner", 64), "links-apart")
+
+
+def _between_groups(rows: DataFrame) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of bucket members in different groups.
+
+    Every such pair has a member outside the bucket's largest group, so only these look for partners.
+    """
     outside = rows.where("root != main").select(
         "key", F.pmod(F.xxhash64("id"), "shares").alias("share"), F.col("id").alias("x"), F.col("root").alias("x_root"))
     every = rows.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "id", "root", "main")

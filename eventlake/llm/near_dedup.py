@@ -15,7 +15,7 @@ whatever their ids.  A null text equals an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.llm.common import byte_slices, join_checked, mix64, store
+from eventlake.llm.common import Parts, byte_slices, join_checked, mix64, store
 from eventlake.llm.links import similar_groups
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
+#: Narrower buckets for crowded ones: so many fresh components, and bands of so many drawn from them.
+#: Documents of 0.8 similarity meet in 98 of 100 cases, those of 0.6 in 13.
+NARROW_COMPONENTS, NARROW_BANDS, NARROW_ROWS = 256, 64, 12
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
 
@@ -76,12 +79,12 @@ def weighted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return h[new], r[new], np.diff(np.append(new, len(h)))
 
 
-def signatures(hashes: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_rows: int, size: int) -> np.ndarray:
+def signatures(hashes: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_rows: int, size: int, seed: int = 0) -> np.ndarray:
     """ProbMinHash signatures (``n_rows`` x ``size``) of weighted elements; 0 where a row has none."""
     # One number holds an arrival time (upper half) and a name of its element (lower half).
     best = np.full(n_rows * size, np.iinfo(np.uint64).max)
     name = mix64(hashes) & np.uint64(0xFFFFFFFF)
-    state, time, scale = hashes.copy(), np.zeros(len(hashes)), 1.0 / weights
+    state, time, scale = mix64(hashes + np.uint64(seed)) if seed else hashes.copy(), np.zeros(len(hashes)), 1.0 / weights
     rows = rows.astype(np.int64)
     while len(rows):
         state = mix64(state + np.uint64(0x9E3779B97F4A7C15))
@@ -106,6 +109,70 @@ def band_keys(found: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def narrow_keys(found: np.ndarray) -> np.ndarray:
+    """Bucket keys of signatures for bands whose components are drawn at random, the same for all rows."""
+    drawn = np.random.default_rng(11).permuted(np.tile(np.arange(found.shape[1]), (NARROW_BANDS, 1)), axis=1)[:, :NARROW_ROWS]
+    return band_keys(found[:, drawn.ravel()], NARROW_BANDS)
+
+
+def agreeing(threshold: float) -> int:
+    """Equal bytes in the sketches of items that are similar enough, but for one pair in a thousand."""
+    return int(NARROW_COMPONENTS * threshold - 3 * np.sqrt(NARROW_COMPONENTS * threshold * (1 - threshold)))
+
+
+def with_keys(texts: DataFrame, sign: Callable[[pa.Array], np.ndarray], keys: Callable[[np.ndarray], np.ndarray], max_bytes: int,
+              sketched: bool = False) -> DataFrame:
+    """``id`` and bucket ``keys`` of a table of ``id`` and ``text``, from the signatures that ``sign`` gives.
+
+    With ``sketched`` also the ``sketch``, one byte of each component.
+    """
+    rows = texts.select("id", "text")
+    schema = T.StructType([rows.schema["id"], T.StructField("keys", T.ArrayType(T.LongType()))])
+    if sketched:
+        schema.add("sketch", T.BinaryType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for part in byte_slices(batch.column("text"), max_bytes):
+                signed = sign(part)
+                found = keys(signed)
+                out = [batch.column("id").slice(start, len(part)), pa.ListArray.from_arrays(
+                    np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())]
+                if sketched:
+                    out.append(pa.array([r.tobytes() for r in (mix64(signed) >> np.uint64(56)).astype(np.uint8)], pa.binary()))
+                yield pa.record_batch(out, schema.names)
+                start += len(part)
+
+    return rows.mapInArrow(run, schema)
+
+
+def split_weighted(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted hashes of each text's shingles, and how often each occurs."""
+    out = []
+    for part in byte_slices(texts):
+        hashes, rows, weights = weighted(*shingles(part))
+        ends = np.searchsorted(rows, np.arange(len(part) + 1))
+        out += [(hashes[a:b].copy(), weights[a:b].astype(float)) for a, b in zip(ends[:-1], ends[1:])]
+    return out
+
+
+def at_least(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], threshold: float) -> bool:
+    """Whether the probability Jaccard similarity of two weighted sets reaches the threshold."""
+    (h, x), (g, y) = a, b
+    if not len(h) or not len(g):
+        return False
+    at = np.minimum(np.searchsorted(g, h), len(g) - 1)
+    both = g[at] == h
+    at = at[both]
+    # No similarity is above the probability that the two distributions have in common.
+    if np.minimum(x[both] / x.sum(), y[at] / y.sum()).sum() < threshold - 1e-9:
+        return False
+    only = np.delete(y, at)
+    return similarity(np.concatenate([x[both], x[~both], np.zeros(len(only))]),
+                      np.concatenate([y[at], np.zeros(len(h) - len(at)), only])) >= threshold
+
+
 def probability_jaccard(a: pa.Scalar, b: pa.Scalar) -> float:
     """Exact probability Jaccard similarity of the word shingles of two texts."""
     hashes, rows, weights = weighted(*shingles(pa.array([a, b], pa.string())))
@@ -146,8 +213,11 @@ def _signed(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, schema)
 
 
-def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, text hash ``id``, its group's ``root`` hash, lowest ``class_id`` and size."""
+def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, every_pair: bool = False) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, text hash ``id``, its group's ``root`` hash, lowest ``class_id`` and size.
+
+    With ``every_pair`` crowded buckets are not made narrower but compared as a whole.
+    """
     signed = store(_signed(docs), "near-signed")
     distinct = store(signed.groupBy("id").agg(F.first("keys").alias("keys")), "near-distinct")
     texts = None
@@ -165,12 +235,17 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         return store(found.groupBy("id").agg(F.first("text").alias("text")), "near-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(split_weighted, lambda p: len(p[0]))
         for batch in batches:
-            close = [probability_jaccard(a, b) >= threshold
-                     for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())]
+            sides = (parts.of(batch.column(i).to_pylist(), batch.column(f"text_{i}")) for i in "ab")
+            close = [at_least(x, y, threshold) for x, y in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    groups = similar_groups(distinct, similar)
+    def narrower(ids: DataFrame) -> DataFrame:
+        sign = lambda part: signatures(*weighted(*shingles(part)), len(part), NARROW_COMPONENTS, seed=1)
+        return with_keys(join_checked(texts, ids, "id", "left_semi", 64), sign, narrow_keys, 1 << 20, sketched=True)
+
+    groups = similar_groups(distinct, similar, None if every_pair else narrower, agreeing(threshold))
     members = store(signed.select("doc_id", "id").join(groups, "id", "left")
                     .select("doc_id", "id", F.coalesce("root", "id").alias("root")), "near-members")
     first = store(members.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))

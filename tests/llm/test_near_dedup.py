@@ -91,3 +91,30 @@ def test_chains_in_crowded_buckets_equal_brute_force(spark):
     items = spark.createDataFrame(list(keys.items()), "id long, keys array<long>")
     got = {r.id: r.root for r in similar_groups(items, lambda pairs: pairs.where("abs(a * 7 % 30 - b * 7 % 30) <= 2")).collect()}
     assert got == {i: r for i, r in roots.items() if i != r}
+
+
+def test_crowded_buckets_keep_their_links(make_docs):
+    """A hundred and fifty edits of one text, about 0.7 alike, and a near copy of every second one."""
+    base = words(300, 5)
+    rows = [(i, edited(base, 30, i)) for i in range(150)]
+    rows += [(1000 + i, edited(rows[i][1], 90, i)) for i in range(0, 150, 2)]
+    whole = {r.doc_id: r.class_id for r in nd.near_duplicates(make_docs(rows), every_pair=True).collect()}
+    found = {r.doc_id: r.class_id for r in nd.near_duplicates(make_docs(rows)).collect()}
+    pairs = [(d, d - 1000) for d in whole if d >= 1000 and plain_similarity(dict(rows)[d], dict(rows)[d - 1000]) >= 0.8]
+    assert len(pairs) > 50 and len(set(whole.values())) > 100
+    for groups, least in ((whole, 0.99), (found, 0.95)):
+        assert sum(groups[a] == groups[b] for a, b in pairs) >= least * len(pairs)
+    # No group of the narrower buckets joins what comparing every pair leaves apart.
+    assert all(whole[d] == whole[c] for d, c in found.items())
+
+
+def test_quick_test_equals_exact_similarity():
+    texts = [words(60 + 7 * i, i % 3) for i in range(12)] + ["one", "", "one two"]
+    parts = nd.split_weighted(pa.array(texts))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts):
+            if a and b:
+                exact = nd.probability_jaccard(a, b)
+                for threshold in (0.2, 0.8):
+                    if abs(exact - threshold) > 1e-9:
+                        assert nd.at_least(parts[i], parts[j], threshold) == (exact >= threshold)
