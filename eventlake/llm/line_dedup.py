@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import Parts, code_points, join_checked, let, store
-from eventlake.llm.links import similar_groups
+from eventlake.llm.common import Parts, code_points, join_checked, let, mix64, store
+from eventlake.llm.links import Likeness, Within, similar_groups
 from eventlake.llm.near_dedup import NARROW_COMPONENTS, agreeing, band_keys, narrow_keys, with_keys
 
 SHINGLE = 7
@@ -35,6 +35,30 @@ def shingles(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(len(line))}
 
 
+def split_shingles(lines: pa.Array) -> list[np.ndarray]:
+    """The different shingles of non-empty lines as sorted 64-bit hashes."""
+    chars, bounds = code_points(lines)
+    row = np.repeat(np.arange(len(lines)), np.diff(bounds))
+    h = np.zeros(len(chars), np.uint64)
+    for i in range(SHINGLE):
+        at = np.minimum(np.arange(i, len(chars) + i), len(chars) - 1)
+        char = np.where((row[at] == row) & (np.arange(i, len(chars) + i) < len(chars)), chars[at].astype(np.uint64) + np.uint64(1), np.uint64(0))
+        h = mix64(h * np.uint64(3) + char)
+    order = np.lexsort((h, row))
+    h, row = h[order], row[order]
+    new = np.concatenate(([True], (h[1:] != h[:-1]) | (row[1:] != row[:-1])))
+    h, row = h[new], row[new]
+    return [part.copy() for part in np.split(h, np.searchsorted(row, np.arange(1, len(lines))))]
+
+
+def at_least(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether the Jaccard similarity of two sorted sets reaches the threshold."""
+    if min(len(a), len(b)) < threshold * max(len(a), len(b)):
+        return False
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return both >= threshold * (len(a) + len(b) - both)
+
+
 def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the shingles of non-empty lines, one after the other, and how many each line has."""
     chars, bounds = code_points(lines)
@@ -120,18 +144,17 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY, every_pair: b
         return store(found.groupBy("id").agg(F.first("text").alias("text")), "lines-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(lambda lines: [shingles(line) for line in lines.to_pylist()], len)
+        parts = Parts(split_shingles, len)
         for batch in batches:
-            close = []
-            for a, b in zip(*(parts.of(batch.column(i).to_pylist(), batch.column(f"text_{i}")) for i in "ab")):
-                both = len(a & b)
-                close.append(both >= threshold * (len(a) + len(b) - both))
+            sides = (parts.of(batch.column(i).to_pylist(), batch.column(f"text_{i}")) for i in "ab")
+            close = [at_least(a, b, threshold) for a, b in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     def narrower(ids: DataFrame) -> DataFrame:
         return with_keys(join_checked(texts, ids, "id", "left_semi"), fresh_signatures, narrow_keys, 1 << 17, sketched=True)
 
-    groups = similar_groups(distinct.select("id", "keys"), similar, None if every_pair else narrower, agreeing(threshold))
+    groups = similar_groups(distinct.select("id", "keys"), similar, None if every_pair else Within(
+        narrower, lambda: texts, Likeness(split_shingles, lambda a, b: at_least(a, b, threshold), agreeing(threshold))))
     # Only lines that occur again, or resemble others, need their places.
     own = distinct.where("n > 1").select("id").unionByName(groups.select(F.col("root").alias("id")))
     repeated = store(groups.unionByName(own.withColumn("root", F.col("id"))).groupBy("id").agg(F.min("root").alias("root")),

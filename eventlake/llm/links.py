@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,33 @@ from eventlake.llm.common import join_checked, store
 
 #: Members of a large bucket whose comparisons one task makes.
 SHARE = 256
-#: Members of a bucket whose sketches one task compares with each other.
-BLOCK = 2048
-#: In a bucket with more members outside its largest group than this, only those that also share a narrower bucket are compared.
+#: Bytes of text in a block of bucket members that one task compares with each other.
+BLOCK_BYTES = 2 << 20
+#: With more members outside its largest group than this, a bucket is crowded.
 FEW = 8
 
 
-def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                   narrower: Callable[[DataFrame], DataFrame] | None = None, agreeing: int = 0) -> DataFrame:
+class Likeness(NamedTuple):
+    """What a task needs to compare texts."""
+
+    #: The parts of each text of a column, and whether two texts are similar by their parts.
+    split: Callable[[pa.Array], list]
+    alike: Callable[[object, object], bool]
+    #: Least number of equal bytes in the sketches of similar items.
+    agreeing: int
+
+
+class Within(NamedTuple):
+    """How the members of a bucket are compared with each other."""
+
+    #: From a table of ``id``: ``id``, ``keys`` of narrower buckets, and a ``sketch``.
+    narrower: Callable[[DataFrame], DataFrame]
+    #: ``id`` and ``text`` of all items that share a bucket.
+    texts: Callable[[], DataFrame]
+    likeness: Likeness
+
+
+def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame], within: Within | None = None) -> DataFrame:
     """``id`` and ``root`` (smallest id of its group) of items linked to others, but for the roots.
 
     ``items`` has distinct ``id`` and the ``keys`` of its buckets.  First the members of a
@@ -29,13 +49,12 @@ def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
     other groups, as likeness to one member says nothing of likeness to the others.
 
     A crowded bucket can hold very many items that are somewhat alike, but not enough.  Its
-    members are dealt into narrower buckets by ``narrower``, which takes a table of ``id``
-    and returns ``id``, ``keys`` from fresh hashes and a ``sketch``; the same two steps follow
-    there, but ``verify`` gets only pairs with at least ``agreeing`` equal bytes in their
-    sketches.  Without ``narrower`` it gets every pair of every bucket.
+    members are dealt into narrower buckets from fresh hashes; the same two steps follow
+    there, but only pairs whose sketches agree are compared.  Without ``within`` every pair
+    of every bucket is given to ``verify``.
 
     ``verify`` takes distinct pairs (``a`` < ``b``) and returns those that are similar.
-    All items of later pairs, and those given to ``narrower``, are in the pairs of the first call.
+    All items of later pairs are in the pairs of the first call.
     """
     met = _shared(items)
     links = store(verify(_with_pivots(met)), "links-similar")
@@ -43,54 +62,99 @@ def similar_groups(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
     apart = _apart(met, groups)
     if apart is None:
         return groups
-    crowded = F.col("outside") > (FEW if narrower else float("inf"))
-    links = links.unionByName(store(verify(_between_groups(apart.where(~crowded))), "links-similar"))
-    many = store(apart.where(crowded).select("id").distinct(), "links-crowded")
+    if within is None:
+        return connected(links.unionByName(store(verify(_between_groups(apart)), "links-similar")))
+    links = links.unionByName(store(_links_within(apart.where(F.col("outside") <= FEW), within), "links-similar"))
+    groups = connected(links)
+    many = store(apart.where(F.col("outside") > FEW).select("id").distinct(), "links-crowded")
     if many.isEmpty():
-        return connected(links)
-    dealt = store(narrower(many), "links-narrower")
+        return groups
+    dealt = store(within.narrower(many), "links-narrower")
     narrow = _shared(dealt)
-    groups = connected(links)
     links = links.unionByName(store(verify(_with_pivots(_still_apart(narrow, groups))), "links-similar"))
     groups = connected(links)
     apart = _apart(narrow, groups)
     if apart is None:
         return groups
-    likely = store(_agreeing_pairs(apart, dealt.select("id", "sketch"), agreeing), "links-likely")
-    return connected(links.unionByName(store(verify(likely), "links-similar")))
+    return connected(links.unionByName(store(_links_within(apart, within, dealt.select("id", "sketch")), "links-similar")))
 
 
-def _agreeing_pairs(rows: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of bucket members in different groups whose sketches agree.
+def _links_within(rows: DataFrame, within: Within, sketches: DataFrame | None = None) -> DataFrame:
+    """Links (``a``, ``b``) between different groups of a bucket, enough to connect all that are similar.
 
-    A task compares the members of one bucket, or those of two blocks of a large one.
+    Members travel with their texts, not pairs with two texts each.  A task compares the
+    members of one bucket; a bucket with much text is cut into blocks, and a task
+    compares those of two blocks.
     """
-    kind = rows.schema["id"].dataType.simpleString()
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (join_checked(rows.select("key", "id", "root", "n"), sketches, "id", "inner", 512)
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "root", "sketch"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, block = table.column("id"), table.column("block").to_numpy()
-        roots = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)[1]
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
-        two = table.column("low")[0] != table.column("high")[0]
-        first, second = [], []
-        for i in range(len(table) - 1):
-            others = np.flatnonzero((roots[i + 1:] != roots[i]) & ((block[i + 1:] != block[i]) | (not two))) + i + 1
-            others = others[(sketch[others] == sketch[i]).sum(axis=1) >= agreeing]
-            first.append(np.full(len(others), i))
-            second.append(others)
-        at = [np.concatenate(v) if v else np.zeros(0, np.int64) for v in (first, second)]
-        return pa.table({"x": ids.take(at[0]), "y": ids.take(at[1])})
-
-    pairs = dealt.groupBy("key", "low", "high").applyInArrow(compare, f"x {kind}, y {kind}")
+    texts = within.texts()
+    if sketches is not None:
+        texts = texts.join(sketches, "id")
+    else:
+        texts = texts.withColumn("sketch", F.lit(None).cast("binary"))
+    sizes = store(texts.select("id", F.octet_length("text").alias("bytes")), "links-sizes")
+    blocks = store(join_checked(rows.select("key", "id"), sizes, "id", "inner", 64).groupBy("key")
+                   .agg(F.ceil(F.sum("bytes") / BLOCK_BYTES + F.lit(1e-9)).alias("blocks")), "links-blocks")
+    dealt = (join_checked(rows.select("key", "id", "root"), blocks, "key", "inner", 32)
+             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("id", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "root")
+             .join(texts, "id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+    kind, likeness = rows.schema["id"].dataType.simpleString(), within.likeness
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _buckets(batches):
+            first, second = _similar_members(bucket, likeness)
+            ids = bucket.column("id").combine_chunks()
+            yield pa.record_batch([ids.take(pa.array(v, pa.int64())) for v in (first, second)], ["x", "y"])
+
+    pairs = dealt.mapInArrow(compare, f"x {kind}, y {kind}")
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Runs of rows with equal ``key``, ``low`` and ``high``, also across batches."""
+    kept, last = [], None
+    for batch in batches:
+        names = np.stack([batch.column(c).to_numpy() for c in ("key", "low", "high")], axis=1)
+        cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if stop == start:
+                continue
+            name = tuple(names[start].tolist())
+            if kept and name != last:
+                yield pa.Table.from_batches(kept)
+                kept = []
+            kept.append(batch.slice(start, stop - start))
+            last = name
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
+def _similar_members(bucket: pa.Table, likeness: Likeness) -> tuple[list[int], list[int]]:
+    """Rows of similar members; two that others connect already are not compared."""
+    groups = {}
+    top = [groups.setdefault(root, row) for row, root in enumerate(bucket.column("root").to_pylist())]
+    block, two = bucket.column("block").to_numpy(), bucket.column("low")[0] != bucket.column("high")[0]
+    sketch = None
+    if bucket.column("sketch")[0].is_valid:
+        sketch = np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), np.uint8).reshape(len(bucket), -1)
+    parts, top = None, np.array(top)
+    first, second = [], []
+    for i in range(len(top) - 1):
+        others = np.flatnonzero((top[i + 1:] != top[i]) & ((block[i + 1:] != block[i]) | (not two))) + i + 1
+        if sketch is not None and len(others):
+            others = others[(sketch[others] == sketch[i]).sum(axis=1) >= likeness.agreeing]
+        for j in others.tolist():
+            if top[i] == top[j]:
+                continue
+            parts = parts or likeness.split(bucket.column("text").combine_chunks())
+            if likeness.alike(parts[i], parts[j]):
+                first.append(i)
+                second.append(j)
+                top[top == top[j]] = top[i]
+    return first, second
+
+
 def _shared(items: DataFrame) -> DataFrame:
     """``key``, ``id`` and smallest member (``pivot``) of every bucket with two members or more."""
     members = items.select("id", F.explode("keys").alias("key"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.common import Parts, byte_slices, join_checked, mix64, store
-from eventlake.llm.links import similar_groups
+from eventlake.llm.links import Likeness, Within, similar_groups
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -245,7 +245,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, every_pair:
         sign = lambda part: signatures(*weighted(*shingles(part)), len(part), NARROW_COMPONENTS, seed=1)
         return with_keys(join_checked(texts, ids, "id", "left_semi", 64), sign, narrow_keys, 1 << 20, sketched=True)
 
-    groups = similar_groups(distinct, similar, None if every_pair else narrower, agreeing(threshold))
+    groups = similar_groups(distinct, similar, None if every_pair else Within(
+        narrower, lambda: texts, Likeness(split_weighted, lambda a, b: at_least(a, b, threshold), agreeing(threshold))))
     members = store(signed.select("doc_id", "id").join(groups, "id", "left")
                     .select("doc_id", "id", F.coalesce("root", "id").alias("root")), "near-members")
     first = store(members.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
