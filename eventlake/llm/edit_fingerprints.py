@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.llm.common import code_points, mix64
+from eventlake.llm.common import byte_slices, code_points, mix64
 from eventlake.llm.links import similar_groups
 
 #: Most digits of a fingerprint; a text longer than a few characters has at least half as many.
 DIGITS = 256
 BAND = 8
+#: Bytes of the first text column whose rows are fingerprinted at once.
+SLICE_BYTES = 2 << 20
 _END = 64
 
 
@@ -144,18 +146,31 @@ def likeness(a: str, b: str) -> float:
     return float((u[:both] == v[:both]).sum()) / max(len(u), len(v), 1)
 
 
-def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add to ``rows`` a fingerprint column for each text column: ``columns`` maps new names to texts."""
-    schema = T.StructType([*rows.schema.fields, *(T.StructField(name, T.StringType()) for name in columns)])
+def with_fingerprints(rows: DataFrame, columns: dict[str, str], near: dict[str, tuple[str, str]] | None = None,
+                      keep_texts: bool = True) -> DataFrame:
+    """Add to ``rows`` a fingerprint column for each text column: ``columns`` maps new names to texts.
+
+    ``near`` maps names of further columns to the two fingerprints whose likeness they
+    hold.  Without ``keep_texts`` the text columns are left out.
+    """
+    near = near or {}
+    kept = [f for f in rows.schema.fields if keep_texts or f.name not in columns.values()]
+    schema = T.StructType([*kept, *(T.StructField(name, T.StringType()) for name in columns),
+                           *(T.StructField(name, T.DoubleType()) for name in near)])
+    names = [f.name for f in kept]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 8000):
-                part = batch.slice(start, 8000)
-                texts = [[t or "" for t in part.column(text).to_pylist()] for text in columns.values()]
-                distinct = list(dict.fromkeys(t for column in texts for t in column))
+            start = 0
+            for piece in byte_slices(batch.column(next(iter(columns.values()))), SLICE_BYTES):
+                part = batch.slice(start, len(piece))
+                start += len(piece)
+                texts = {name: [t or "" for t in part.column(text).to_pylist()] for name, text in columns.items()}
+                distinct = list(dict.fromkeys(t for column in texts.values() for t in column))
                 found = dict(zip(distinct, fingerprint(distinct)))
-                yield pa.record_batch([*part.columns, *(pa.array([found[t] for t in column], pa.string()) for column in texts)],
+                prints = {name: [found[t] for t in column] for name, column in texts.items()}
+                alike = [pa.array([likeness(a, b) for a, b in zip(prints[x], prints[y])], pa.float64()) for x, y in near.values()]
+                yield pa.record_batch([*(part.column(n) for n in names), *(pa.array(p, pa.string()) for p in prints.values()), *alike],
                                       schema.names)
 
     return rows.mapInArrow(add, schema)

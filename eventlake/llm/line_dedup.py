@@ -36,19 +36,22 @@ def shingles(line: str) -> set[str]:
 
 
 def split_shingles(lines: pa.Array) -> list[np.ndarray]:
-    """The different shingles of non-empty lines as sorted 64-bit hashes."""
+    """The different shingles of non-empty lines as sorted 44-bit hashes."""
     chars, bounds = code_points(lines)
     row = np.repeat(np.arange(len(lines)), np.diff(bounds))
-    h = np.zeros(len(chars), np.uint64)
-    for i in range(SHINGLE):
-        at = np.minimum(np.arange(i, len(chars) + i), len(chars) - 1)
-        char = np.where((row[at] == row) & (np.arange(i, len(chars) + i) < len(chars)), chars[at].astype(np.uint64) + np.uint64(1), np.uint64(0))
-        h = mix64(h * np.uint64(3) + char)
-    order = np.lexsort((h, row))
-    h, row = h[order], row[order]
-    new = np.concatenate(([True], (h[1:] != h[:-1]) | (row[1:] != row[:-1])))
-    h, row = h[new], row[new]
-    return [part.copy() for part in np.split(h, np.searchsorted(row, np.arange(1, len(lines))))]
+    # Zeros between lines, so that the last shingles of a line hold nothing of the next.
+    at = np.arange(len(chars)) + row * (SHINGLE - 1)
+    h = np.zeros(len(chars) + len(lines) * (SHINGLE - 1), np.uint64)
+    h[at] = chars + np.uint64(1)
+    for step in (1, 2, SHINGLE - 4):  # runs of 2, 4 and 7 characters
+        h = mix64(h)
+        h = mix64(h[:-step] * np.uint64(3)) + h[step:]
+    # One sort puts the hashes in order within their lines.
+    keys = np.sort((mix64(h[at]) >> np.uint64(20)) | (row.astype(np.uint64) << np.uint64(44)))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+    ends = np.searchsorted(keys, np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(44)).tolist()
+    keys &= np.uint64((1 << 44) - 1)
+    return [keys[a:b].copy() for a, b in zip(ends[:-1], ends[1:])]
 
 
 def at_least(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
