@@ -43,6 +43,11 @@ def join_checked(large: DataFrame, stored: DataFrame, on, how: str, row_bytes: i
     return large.join(stored, on, how)
 
 
+def drawn(share: float, *columns: str) -> Column:
+    """Whether the hash of ``columns`` is among the lowest ``share`` of all 64-bit values, however small the share."""
+    return F.xxhash64(*columns) < F.lit(round(share * 2**64) - 2**63) if share < 1 else F.lit(True)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, also where lambdas in ``body`` use it."""
     return F.transform(F.array(value), body).getItem(0)

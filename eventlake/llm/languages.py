@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.llm.common import byte_slices, code_points, join_checked, store
+from eventlake.llm.common import byte_slices, code_points, drawn, join_checked, store
 
 #: Most labelled documents per language that the text model learns from.
 TRAINING_ROWS = 5000
@@ -53,7 +53,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     share = {r["lang"]: min(1.0, rows / r["count"]) for r in docs.where("lang is not null").groupBy("lang").count().collect()}
     chosen = F.lit(False)
     for lang, s in share.items():
-        chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(s * 1_000_000)))
+        chosen = chosen | ((F.col("lang") == lang) & drawn(s, "doc_id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

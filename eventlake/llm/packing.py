@@ -2,7 +2,7 @@
 
 Deficit round-robin: in each round every source queue earns credit by its target
 share and is served while its credit lasts; what it could not use, or overdrew,
-is carried into the next windows.  Documents are dealt at random into lanes of
+is carried into the next windows, over as many as it takes.  Documents are dealt at random into lanes of
 about ``lane_tokens``, which are packed in parallel.  A lane serves everything it
 holds, so the deficits that the next lane starts with are known from token sums
 alone, and lanes need not wait for each other.
@@ -22,9 +22,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +33,10 @@ WINDOW = 2048
 #: Shortest turn of a source, unless its document ends sooner.
 MIN_TURN = 512
 LANE_TOKENS = 1_000_000
-#: Lanes through which deficits are carried in one chain.
+#: Lanes whose deficits one task works out, from the sums of all chains of lanes before.
 CHAIN = 1024
+#: Largest part of a round's earnings by which a source repays or makes good a carried deficit.
+REPAID = 0.5
 #: How a byte-level vocabulary splits text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,19 +77,31 @@ def encoded(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
     return rows.mapInArrow(encode, schema)
 
 
+def _repaid(owed: dict, earned: dict) -> dict:
+    """What sources get of what they are owed in a round; those ahead give up as much as those behind get."""
+    part = {s: min(REPAID * earned[s], max(-REPAID * earned[s], owed[s])) for s in earned}
+    behind, ahead = sum(max(0.0, x) for x in part.values()), sum(max(0.0, -x) for x in part.values())
+    even = min(behind, ahead)
+    return {s: x * even / (behind if x > 0 else ahead) if x and even else 0.0 for s, x in part.items()}
+
+
 def turns(queues: dict, share: dict, carry: dict, window: int, least: int) -> Iterator[tuple[int, int, int]]:
     """Serve all queues by deficit round-robin: (document, start, length) turns.
 
     ``queues`` holds (document, length) lists by source, next document last.  The
-    credit of a source that has run out goes to the others.
+    credit of a source that has run out goes to the others.  Of the deficits in ``carry``
+    a round makes good only a part, so that no window is given to one source alone.
     """
-    credit = {s: min(window, max(-window, carry.get(s, 0.0))) for s in queues}
+    credit, owed = dict.fromkeys(queues, 0.0), {s: carry.get(s, 0.0) for s in queues}
     at = dict.fromkeys(queues, 0)
     ring = sorted(queues, key=str)
     while ring:
         whole = sum(share[s] for s in ring)
+        earned = {s: window * (share[s] / whole if whole > 0 else 1 / len(ring)) for s in ring}
+        repaid = _repaid(owed, earned)
         for s in ring:
-            credit[s] += window * (share[s] / whole if whole > 0 else 1 / len(ring))
+            credit[s] += earned[s] + repaid[s]
+            owed[s] -= repaid[s]
             while queues[s]:
                 doc, length = queues[s][-1]
                 left = length - at[s]
@@ -117,16 +130,33 @@ def windows(served: Iterator[tuple[int, int, int]], total: int, window: int) ->
                 number, offset, room = number + 1, 0, capacity(total)
 
 
-def _carried(lanes: pd.DataFrame) -> pd.DataFrame:
-    """Deficits with which each lane of a chain starts, from the token sums of the lanes before it."""
-    before, served, out = 0, {}, []
-    for _, lane in lanes.sort_values("lane").groupby("lane"):
-        rows = list(lane[["source", "share", "tokens"]].itertuples(index=False, name=None))
-        out += [share * before - served.get(source, 0) for source, share, _ in rows]
-        before += sum(n for _, _, n in rows)
-        for source, _, n in rows:
-            served[source] = served.get(source, 0) + n
-    return lanes.sort_values("lane", kind="stable")[["lane", "source", "share"]].assign(carry=out)
+def carried(lanes: DataFrame) -> DataFrame:
+    """``lanes`` (``lane``, ``source``, ``share``, ``tokens``) with the deficit ``carry`` with which each starts.
+
+    It is the source's share of all tokens in the lanes before, less its own tokens there.
+    """
+    chained = lanes.withColumn("chain", F.floor(F.col("lane") / CHAIN))
+    before = Window.orderBy("chain").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda sums, window, name: sums.withColumn(name, F.coalesce(F.sum("tokens").over(window), F.lit(0))).drop("tokens")
+    # One row per chain, which is a billion tokens.
+    whole = earlier(chained.groupBy("chain").agg(F.sum("tokens").alias("tokens")), before, "before")
+    served = earlier(chained.groupBy("chain", "source").agg(F.sum("tokens").alias("tokens")), before.partitionBy("source"), "served")
+    schema = T.StructType([lanes.schema[c] for c in ("lane", "source", "share")] + [T.StructField("carry", T.DoubleType())])
+
+    def follow(lanes: pa.Table, starts: pa.Table) -> pa.Table:
+        served = dict(zip(starts["source"].to_pylist(), starts["served"].to_pylist()))
+        before, ahead, last, carry = starts["before"][0].as_py(), 0, None, []
+        lanes = lanes.sort_by("lane").select(["lane", "source", "share", "tokens"])
+        for lane, source, share, tokens in zip(*(c.to_pylist() for c in lanes.columns)):
+            if lane != last:
+                before, ahead, last = before + ahead, 0, lane
+            carry.append(share * before - served[source])
+            served[source] += tokens
+            ahead += tokens
+        return lanes.drop_columns("tokens").append_column("carry", pa.array(carry, pa.float64()))
+
+    starts = served.join(whole, "chain").select(F.col("chain").alias("of"), F.col("source").alias("source"), "served", "before")
+    return chained.groupBy("chain").cogroup(starts.groupBy("of")).applyInArrow(follow, schema)
 
 
 def pack(docs: DataFrame, tokenizer: bytes, end_id: int = 1, window: int = WINDOW, least: int = MIN_TURN,
@@ -147,28 +177,24 @@ def pack(docs: DataFrame, tokenizer: bytes, end_id: int = 1, window: int = WINDO
         for source, value in shares.items():
             share = F.when(F.col("source") == source, F.lit(float(value))).otherwise(share)
     by_source = sums.select(F.col("source").alias("_source"), share.alias("share"))
-    lanes = (tokens.groupBy(lane, "source").agg(F.sum("n").alias("tokens"))
-             .join(by_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
-    source_type, id_type = tokens.schema["source"], tokens.schema["doc_id"]
-    carry = (lanes.withColumn("chain", F.floor(F.col("lane") / CHAIN)).groupBy("chain")
-             .applyInPandas(_carried, T.StructType([
-                 T.StructField("lane", T.LongType()), source_type, T.StructField("share", T.DoubleType()),
-                 T.StructField("carry", T.DoubleType())])))
-
-    def fill(key: tuple, rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("row", ignore_index=True)
+    lanes = store(tokens.groupBy(lane, "source").agg(F.sum("n").alias("tokens"))
+                  .join(by_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "pack-lanes")
+
+    def fill(key: tuple, rows: pa.Table, starts: pa.Table) -> pa.Table:
+        lane, rows = key[0].as_py(), rows.sort_by("row")
+        sources, sizes, ids = (rows[c].to_pylist() for c in ("source", "n", "ids"))
         queues: dict = {}
-        for i in np.random.default_rng(int(key[0])).permutation(len(rows)):
-            queues.setdefault(rows.source[i], []).append((i, int(rows.n[i])))
-        served = turns(queues, dict(zip(starts.source, starts.share)), dict(zip(starts.source, starts.carry)), window, least)
-        width = len(rows.ids[0]) // int(rows.n[0])
-        out = []
-        for i, start, length, number, offset in windows(served, int(rows.n.sum()), window):
-            ids = np.frombuffer(rows.ids[i], f"<u{width}", length, start * width).astype("<u4")
-            out.append((rows.doc_id[i], start, length, zlib.crc32(ids.tobytes()), rows.n[i],
-                        (int(key[0]) << 32) + number, offset))
-        return pd.DataFrame(out, columns=result.names)
-
-    result = T.StructType([id_type, *(T.StructField(c, T.LongType()) for c in (
+        for i in np.random.default_rng(lane).permutation(len(rows)).tolist():
+            queues.setdefault(sources[i], []).append((i, sizes[i]))
+        share, carry = (dict(zip(starts["source"].to_pylist(), starts[c].to_pylist())) for c in ("share", "carry"))
+        width = len(ids[0]) // sizes[0]
+        placed, out = [], []
+        for i, start, length, number, offset in windows(turns(queues, share, carry, window, least), sum(sizes), window):
+            piece = np.frombuffer(ids[i], f"<u{width}", length, start * width).astype("<u4")
+            placed.append(i)
+            out.append((start, length, zlib.crc32(piece.tobytes()), sizes[i], (lane << 32) + number, offset))
+        return pa.table([rows["doc_id"].take(pa.array(placed)), *(pa.array(c, pa.int64()) for c in zip(*out))], result.names)
+
+    result = T.StructType([tokens.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in (
         "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))])
-    return tokens.withColumn("lane", lane).groupBy("lane").cogroup(carry.groupBy("lane")).applyInPandas(fill, result)
+    return tokens.withColumn("lane", lane).groupBy("lane").cogroup(carried(lanes).groupBy("lane")).applyInArrow(fill, result)

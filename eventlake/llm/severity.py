@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.llm.common import drawn
+
 #: Most labelled documents of each grade that the model learns from.
 TRAINING_ROWS = 3000
 FEATURES = 1 << 18
@@ -89,7 +91,7 @@ def train(graded: DataFrame, rows: int = TRAINING_ROWS) -> OrdinalModel:
     sizes = {r["grade"]: r["count"] for r in graded.where("grade is not null").groupBy("grade").count().collect()}
     chosen = F.lit(False)
     for grade, n in sizes.items():
-        chosen = chosen | ((F.col("grade") == grade) & (F.pmod(F.xxhash64("text"), F.lit(10**6)) < int(min(1, rows / n) * 10**6)))
+        chosen = chosen | ((F.col("grade") == grade) & drawn(rows / n, "text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
