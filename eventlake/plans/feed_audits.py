@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import audits
+from eventlake.operators import audits, payload_fields
 from eventlake.operators.clean import flatten_events as flatten
 from eventlake.sources import tables
 from eventlake.plans import sql_fragments as q
@@ -44,6 +44,11 @@ def feed_hour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payload_field_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field inside event payloads with its kinds of value and first and last delivery day."""
+    return payload_fields.payload_fields(tables.archive_events(spark, tables_dir))
+
+
 def fact_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served hour keys whose counts differ from counts rebuilt from the feed."""
     rebuilt = audits.rebuilt_counts(tables.archive_events(spark, tables_dir))

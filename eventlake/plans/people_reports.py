@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import people
+from eventlake.operators import people, weekend_driven
 from eventlake.operators.clean import accepted_events
 from eventlake.plans import sql_fragments as q
+from eventlake.session import new_run_dir
 from eventlake.sources import tables
 
 
@@ -27,6 +28,18 @@ def undeclared_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   tables.event_kinds(spark, tables_dir))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def weekend_driven_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which repositories are busier on weekends than chance explains, and which are not."""
+    counts = _stored(weekend_driven.weekend_counts(accepted_events(tables.archive_events(spark, tables_dir))), "weekend-counts")
+    return weekend_driven.weekend_driven(_stored(weekend_driven.weekend_tests(counts), "weekend-tests"))
+
+
 TRENDING_REPOSITORIES_SQL = f"""WITH {q.CLASSIFIED}, {q.ACCEPTED},
 stars AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, repo_name, CAST(count(DISTINCT actor_id) AS BIGINT) AS n_people
           FROM accepted WHERE event_type = 'WatchEvent' AND NOT is_bot AND actor_id IS NOT NULL AND repo_name IS NOT NULL
@@ -42,3 +55,15 @@ accounts AS (SELECT category, actor_id, count(*) AS n, count(*) FILTER (WHERE is
 SELECT category, CASE WHEN w = 0 THEN 'weekday_only' WHEN w = n THEN 'weekend_only' ELSE 'both' END AS active_on,
        count(*) AS n_accounts, CAST(sum(n) AS BIGINT) AS n_events, CAST(sum(w) AS BIGINT) AS n_weekend_events
 FROM accounts GROUP BY ALL"""
+
+WEEKEND_DRIVEN_REPOSITORIES_SQL = f"""WITH {q.CLASSIFIED}, {q.ACCEPTED},
+repos AS (SELECT repo_name, count(*) AS n_events, count(*) FILTER (WHERE isodow(date) >= 6) AS n_weekend_events
+          FROM accepted WHERE NOT is_bot AND repo_name IS NOT NULL GROUP BY ALL),
+whole AS (SELECT sum(n_weekend_events) / sum(n_events) AS share FROM repos),
+tests AS (SELECT repos.*, CASE WHEN n_weekend_events = 0 OR share = 1 THEN 1.0 ELSE list_sum(list_transform(
+            range(n_weekend_events, n_events + 1), lambda i: exp(lgamma(n_events + 1) - lgamma(i + 1) - lgamma(n_events - i + 1)
+            + i * ln(share) + (n_events - i) * ln(1 - share)))) END AS p_value FROM repos, whole),
+ranked AS (SELECT *, count(*) OVER (ORDER BY p_value) AS within, count(*) OVER () AS n FROM tests)
+SELECT repo_name, n_events, n_weekend_events, p_value,
+       p_value <= coalesce((SELECT max(p_value) FROM ranked WHERE p_value <= 0.05 * within / n), -1) AS is_weekend_driven
+FROM ranked"""
