@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Suffix the feed gives to automation accounts; the test is case-sensitive and
 # untrimmed, so "a[BOT]", "a-robot", "a[bot]x" and "a[bot] " are not bots.
 BOT_SUFFIX = "[bot]"
+#: Stands in raw lines for the name of an erased bot, so that its events still count as a bot's.
+ERASED_BOT = "(erased)[bot]"
 
 
 def is_bot(login: Column | str, suffix: str = BOT_SUFFIX) -> Column:

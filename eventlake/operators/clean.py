@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.bots import BOT_SUFFIX, is_bot
+from eventlake.functions.bots import BOT_SUFFIX, ERASED_BOT, is_bot
 from eventlake.functions.feed_keys import file_date
 from eventlake.functions.timestamps import parse_event_time, utc_date
 
@@ -37,7 +37,7 @@ def _silver_select(event_time: Column, bot_suffix: str) -> list[Column]:
         F.col("id"),
         event_time.alias("created_at"),
         F.col("type").alias("event_type"),
-        F.col("actor.login").alias("actor_login"),
+        F.nullif(F.col("actor.login"), F.lit(ERASED_BOT)).alias("actor_login"),
         F.col("actor.id").alias("actor_id"),
         F.col("repo.name").alias("repo_name"),
         is_bot(F.col("actor.login"), bot_suffix).alias("is_bot"),
