@@ -45,16 +45,13 @@ def erased_events(events: DataFrame, ids: list[int], names: set[str]) -> DataFra
     return events.select(*[gone.get(c, F.col(c)).alias(c) for c in events.columns], ((acted & _any(*seen)) | owned).alias("changed"))
 
 
-def erased_lines(raw: DataFrame, ids: list[int], names: set[str], keep_ids: bool = False) -> DataFrame:
+def erased_lines(raw: DataFrame, ids: list[int], names: set[str]) -> DataFrame:
     """Raw lines after the erasure, with ``changed`` for those that named an account.
 
     Cleaning them gives what ``erased_events`` makes of the cleaned lines before.  Payloads
-    and unreadable lines that mention a name go as a whole; a line stays unreadable.  With
-    ``keep_ids`` lines that show an account's id with its name keep these two.
+    and unreadable lines that mention a name go as a whole; a line stays unreadable.
     """
-    known = F.coalesce(F.col("actor.id").isin(ids), F.lit(False))
-    acted = _any(known, _plain(F.col("actor.login")).isin(list(names)))
-    acted_now = acted & ~known if keep_ids else acted
+    acted = _any(F.col("actor.id").isin(ids), _plain(F.col("actor.login")).isin(list(names)))
     owned = _any(_owned("repo.name", names))
     member = _any(_plain(F.col("org.login")).isin(list(names)))
     words = "|".join(re.escape(n) for n in sorted(names) if n)
@@ -62,8 +59,8 @@ def erased_lines(raw: DataFrame, ids: list[int], names: set[str], keep_ids: bool
     nobody = F.struct(F.lit(None).cast("long").alias("id"), F.when(is_bot(F.col("actor.login")), ERASED_BOT).alias("login"),
                       *[F.lit(None).cast("string").alias(c) for c in ("display_login", "url", "avatar_url")])
     new = {
-        "id": F.when(~acted_now, F.col("id")),
-        "actor": F.when(acted_now, nobody).otherwise(F.col("actor")),
+        "id": F.when(~acted, F.col("id")),
+        "actor": F.when(acted, nobody).otherwise(F.col("actor")),
         "repo": F.when(~owned, F.col("repo")),
         "org": F.when(~member, F.col("org")),
         "payload": F.when(~(acted | owned | mentions("payload")), F.col("payload")),

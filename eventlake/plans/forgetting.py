@@ -18,7 +18,7 @@ from eventlake.plans.batch import Lake, clean_job
 from eventlake.plans.settings import FEED_END, FEED_START
 from eventlake.session import configure, new_run_dir
 from eventlake.sources import tables
-from eventlake.sources.lake import archive_raw, dated, read_archive, read_days, write_days
+from eventlake.sources.lake import archive_raw, dated, empty_days, read_archive, read_days, write_days
 
 log = logging.getLogger(__name__)
 ACCOUNTS = range(200_000_000, 200_000_010)
@@ -34,31 +34,37 @@ def forget(spark: SparkSession, lake: Lake, ids: Iterable[int], names: Iterable[
 
     Their names are those that archived lines show with the ids, and ``names`` (lower-case).
     Only days that name an account are written again, in place, so no older copy stays.
-    Hourly counts name nobody and stay as they are.
+    Events and lines lie by day already, so they are written from where they are read, without a
+    shuffle.  Hourly counts name nobody and stay as they are.
 
-    The archive comes last, and its lines that tie a name to an id after all others.  So a
-    run after a stop still knows every name, and finishes the work.  Later runs of the clean
-    job read the erased lines.  Not covered are landed gzip files and layers of a stream.
+    The archive comes last, as its lines tell the names.  While it is written, the lake holds
+    ids and names in a small table of their own.  So the next run after a stop still knows them
+    all, and finishes the work.  Later runs of the clean job read the erased lines.  Not covered
+    are landed gzip files and layers of a stream.
     """
     configure(spark)
-    ids = list(ids)
-    names = set(names) | account_names(read_archive(spark, lake.archive), ids)
+    begun = read_days(spark, lake.erasures, schemas.ERASURE).collect()  # a few rows per account
+    ids = sorted({*ids, *(r["actor_id"] for r in begun if r["actor_id"] is not None)})
+    names = {*names, *(r["name"] for r in begun if r["name"] is not None)} | account_names(read_archive(spark, lake.archive), ids)
+    noted = {r["date"] for r in begun}
     report: dict[dt.date, int] = {}
     for path, schema in ((lake.silver, schemas.SILVER), (lake.replayed, schemas.REPLAYED)):
         events = erased_events(read_days(spark, path, schema), ids, names)
         days = _changed_days(events, F.col("date"))
         if days:
-            write_days(dated(events, list(days)).drop("changed").hint("rebalance", "date"), path)
+            write_days(dated(events, list(days)).drop("changed"), path)
         report = {d: report.get(d, 0) + days.get(d, 0) for d in report | days}
     lines = erased_lines(read_archive(spark, lake.archive), ids, names)
     days = list(_changed_days(lines, file_date("source_file")))
     if days:
-        of_days = lambda rows: rows.where(file_date("source_file").isin(days)).drop("changed")
-        write_days(refused_rows(of_days(lines)).hint("rebalance", "file_date"), lake.quarantine, "file_date")
-        for keep_ids in (True, False):
-            raw = read_archive(spark, lake.archive, min(days), max(days))
-            erased = of_days(erased_lines(raw, ids, names, keep_ids)).withColumn("file_date", file_date("source_file"))
-            write_days(erased.hint("rebalance", "file_date"), lake.archive, "file_date")
+        lines = erased_lines(read_archive(spark, lake.archive, min(days), max(days)), ids, names)
+        lines = lines.where(file_date("source_file").isin(days)).drop("changed")
+        write_days(refused_rows(lines).hint("rebalance", "file_date"), lake.quarantine, "file_date")
+        accounts = [(i, None, min(days)) for i in ids] + [(None, n, min(days)) for n in sorted(names)]
+        write_days(spark.createDataFrame(accounts, schemas.ERASURE).coalesce(1), lake.erasures, "date", "append")
+        noted.add(min(days))
+        write_days(lines.withColumn("file_date", file_date("source_file")), lake.archive, "file_date")
+    empty_days(spark, lake.erasures, schemas.ERASURE, sorted(noted))
     log.info("erased %d accounts: %s", len(ids), report)
     return report
 

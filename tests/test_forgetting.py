@@ -50,7 +50,7 @@ def test_erasure_is_whole_lasting_and_restartable(spark, tmp_path, monkeypatch):
     assert forgetting.forget(spark, lake, [7, 12345]) == {} and stored(spark, lake) == done
 
     write = forgetting.write_days
-    for stop in range(4):  # events, quarantine, archive twice
+    for stop in range(4):  # events, quarantine, accounts, archive
         lake, left = new_lake(spark, tmp_path / f"stop{stop}"), [stop]
 
         def failing(*args):
@@ -65,3 +65,36 @@ def test_erasure_is_whole_lasting_and_restartable(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(forgetting, "write_days", write)
         forgetting.forget(spark, lake, [7])
         assert stored(spark, lake) == done
+
+
+def test_stored_days_are_written_again_once_and_without_a_shuffle(spark, tmp_path, monkeypatch):
+    lake, write, plans = new_lake(spark, tmp_path), forgetting.write_days, []
+
+    def recorded(df, path, *args):
+        plans.append((path, df._jdf.queryExecution().optimizedPlan().toString()))
+        return write(df, path, *args)
+
+    monkeypatch.setattr(forgetting, "write_days", recorded)
+    forgetting.forget(spark, lake, [7])
+    assert [path for path, _ in plans] == [lake.silver, lake.quarantine, lake.erasures, lake.archive]
+    assert not [path for path, plan in plans if path in (lake.silver, lake.archive) and "Repartition" in plan]
+
+
+@pytest.mark.parametrize("day", DAYS)
+def test_erasure_ends_after_a_stop_between_days_of_the_archive(spark, tmp_path, monkeypatch, day):
+    whole, lake, write = new_lake(spark, tmp_path / "whole"), new_lake(spark, tmp_path / "part"), forgetting.write_days
+    forgetting.forget(spark, whole, [7])
+
+    def one_day(df, path, *args):
+        write(df.where(f"file_date = '{day}'") if path == lake.archive else df, path, *args)
+        if path == lake.archive:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(forgetting, "write_days", one_day)
+    with pytest.raises(RuntimeError, match="stopped"):
+        forgetting.forget(spark, lake, [7])
+    monkeypatch.setattr(forgetting, "write_days", write)
+    assert not read_days(spark, lake.erasures, schemas.ERASURE).isEmpty()
+    forgetting.forget(spark, lake, [])  # any later run ends it
+    assert stored(spark, lake) == stored(spark, whole)
+    assert read_days(spark, lake.erasures, schemas.ERASURE).isEmpty()
