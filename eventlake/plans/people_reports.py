@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.operators import people, weekend_driven
 from eventlake.operators.clean import accepted_events
@@ -35,9 +36,13 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def weekend_driven_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which repositories are busier on weekends than chance explains, and which are not."""
+    """Which repositories are busier on weekends than chance explains, and which are not.
+
+    Probabilities have twelve significant digits; further ones depend on the order of the sum.
+    """
     counts = _stored(weekend_driven.weekend_counts(accepted_events(tables.archive_events(spark, tables_dir))), "weekend-counts")
-    return weekend_driven.weekend_driven(_stored(weekend_driven.weekend_tests(counts), "weekend-tests"))
+    found = weekend_driven.weekend_driven(_stored(weekend_driven.weekend_tests(counts), "weekend-tests"))
+    return found.withColumn("p_value", F.format_string("%.11e", "p_value").cast("double"))
 
 
 TRENDING_REPOSITORIES_SQL = f"""WITH {q.CLASSIFIED}, {q.ACCEPTED},
@@ -64,6 +69,6 @@ tests AS (SELECT repos.*, CASE WHEN n_weekend_events = 0 OR share = 1 THEN 1.0 E
             range(n_weekend_events, n_events + 1), lambda i: exp(lgamma(n_events + 1) - lgamma(i + 1) - lgamma(n_events - i + 1)
             + i * ln(share) + (n_events - i) * ln(1 - share)))) END AS p_value FROM repos, whole),
 ranked AS (SELECT *, count(*) OVER (ORDER BY p_value) AS within, count(*) OVER () AS n FROM tests)
-SELECT repo_name, n_events, n_weekend_events, p_value,
-       p_value <= coalesce((SELECT max(p_value) FROM ranked WHERE p_value <= 0.05 * within / n), -1) AS is_weekend_driven
+SELECT repo_name, n_events, n_weekend_events, CAST(printf('%.11e', ranked.p_value) AS DOUBLE) AS p_value,
+       ranked.p_value <= coalesce((SELECT max(p_value) FROM ranked WHERE p_value <= 0.05 * within / n), -1) AS is_weekend_driven
 FROM ranked"""
